@@ -34,7 +34,7 @@ def dq_shape(wide: DataFrame) -> DataFrame:
                     F.lit(len(wide.columns)).cast("int").alias("column_count"))
 
 
-def _is_missing(df: DataFrame, name: str) -> Column:
+def is_missing(df: DataFrame, name: str) -> Column:
     col = F.col(name)
     if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
         return col.isNull() | F.isnan(col)
@@ -44,7 +44,7 @@ def _is_missing(df: DataFrame, name: str) -> Column:
 def dq_null_profile(wide: DataFrame) -> DataFrame:
     """Null (or NaN) count of every column that has any, in column order."""
     names = wide.columns
-    counts = wide.agg(*[F.count_if(_is_missing(wide, c)).cast("bigint").alias(c) for c in names])
+    counts = wide.agg(*[F.count_if(is_missing(wide, c)).cast("bigint").alias(c) for c in names])
     long = counts.unpivot([], names, "column_name", "null_count")
     position = F.array_position(F.array(*[F.lit(c) for c in names]), F.col("column_name"))
     return long.where(F.col("null_count") > 0).orderBy(position).select("column_name", "null_count")
