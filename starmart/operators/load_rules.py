@@ -8,8 +8,8 @@ Rules, in the order a failing row is labelled:
 * ``duplicate_key`` -- the row's key is held by more than one row of the table;
 * ``foreign_key``   -- (fact only) a non-null key has no row in its dimension.
 
-Key counts are aggregated map-side, and only keys held more than once travel back to
-the rows; dimension key sets are broadcast when a bounded count proves them small.
+Repeated keys are counted with map-side combining and joined back; dimension key
+sets are broadcast when a bounded count proves them small.
 """
 
 from __future__ import annotations
@@ -37,10 +37,18 @@ def _maybe_broadcast(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_duplicate_flag(df: DataFrame, spec: TableSpec, flag: str = "_dup") -> DataFrame:
+    """Flag rows whose non-null key is held by more than one row.
+
+    Key counts are combined map-side, so even a key held by a third of the rows costs
+    one row per task before the shuffle; joining the repeated keys back is a
+    shuffle join that adaptive execution may split (hot key) or turn into a broadcast
+    (few repeated keys). Repeated keys can number in the billions on a large fact,
+    so they are never collected.
+    """
     key = spec.key
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key, F.lit(True).alias(flag)))
-    return (df.join(_maybe_broadcast(repeated, f"{spec.name}_repeated_keys"), key, "left")
+    return (df.join(repeated, key, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 

@@ -107,13 +107,18 @@ def _decimal_bounds(declared: str) -> tuple[int, int]:
 
 def decimal_misfit(col: Column, declared: str) -> Column:
     """True when a double is not exactly representable in ``declared`` decimal type:
-    more decimals than the scale in its shortest text, or too many integer digits."""
+    more decimals than the scale in its shortest text, or too many integer digits.
+
+    Pure double arithmetic: x has at most s decimals in its shortest text exactly when
+    ``rint(x * 10**s) / 10**s == x``, because IEEE division returns the double nearest
+    to k / 10**s, which is the double whose shortest text is that decimal. NaN and
+    infinities fail the integer-digit bound.
+    """
     precision, scale = _decimal_bounds(declared)
-    exact = col.try_cast("decimal(38,18)")
-    return col.isNotNull() & (
-        exact.isNull()
-        | (exact != F.round(exact, scale))
-        | (F.abs(exact) >= F.lit(10 ** (precision - scale)).cast("decimal(38,0)")))
+    unit = F.lit(float(10 ** scale))
+    fits_scale = (F.rint(col * unit) / unit) == col
+    fits_digits = F.abs(col) < F.lit(float(10 ** (precision - scale)))
+    return col.isNotNull() & ~(fits_scale & fits_digits)
 
 
 def column_rule_columns(spec: TableSpec) -> list[tuple[str, str, Column]]:

@@ -29,21 +29,50 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
+# Proven bounds, keyed by plan and input files, so repeated jobs over unchanged
+# dimension files do not count them again.
+_BOUND_CACHE: dict[tuple, bool] = {}
+
+
+def _bound_key(df: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        files = tuple(sorted(df.inputFiles()))
+    except Exception:
+        return None
+    if not files:
+        return None
+    return df.semanticHash(), files, max_rows
+
+
 def within_bound(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
-    """For each frame, whether it has at most ``max_rows`` rows, in one job.
+    """For each frame, whether it has at most ``max_rows`` rows.
 
-    Each branch reads at most ``max_rows + 1`` rows, so the check costs no more than
-    the bound however large the table is.
+    Unknown frames are counted in one job in which each branch reads at most
+    ``max_rows + 1`` rows, so the check costs no more than the bound however large
+    the table is. Results for file-backed frames are remembered per plan and file set.
     """
-    if not frames:
-        return {}
-    branches = [df.select(F.lit(name).alias("frame")).limit(max_rows + 1)
-                for name, df in frames.items()]
-    union = branches[0]
-    for b in branches[1:]:
-        union = union.unionByName(b)
-    counts = {r["frame"]: r["n"] for r in union.groupBy("frame").agg(F.count("*").alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in frames}
+    out: dict[str, bool] = {}
+    todo: dict[str, DataFrame] = {}
+    keys: dict[str, tuple | None] = {}
+    for name, df in frames.items():
+        key = keys[name] = _bound_key(df, max_rows)
+        if key is not None and key in _BOUND_CACHE:
+            out[name] = _BOUND_CACHE[key]
+        else:
+            todo[name] = df
+    if todo:
+        branches = [df.select(F.lit(name).alias("frame")).limit(max_rows + 1)
+                    for name, df in todo.items()]
+        union = branches[0]
+        for b in branches[1:]:
+            union = union.unionByName(b)
+        counts = {r["frame"]: r["n"]
+                  for r in union.groupBy("frame").agg(F.count("*").alias("n")).collect()}
+        for name in todo:
+            out[name] = counts.get(name, 0) <= max_rows
+            if keys[name] is not None:
+                _BOUND_CACHE[keys[name]] = out[name]
+    return out
 
 
 def dimension_attributes(star: Star) -> dict[str, DataFrame]:

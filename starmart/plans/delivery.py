@@ -10,38 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import kpis
+from starmart.operators import report_groups as groups_op
 from starmart.operators.wide import sales_wide
 from starmart.plans.warehouse import read_sales_wide, store_sales_wide
 from starmart.schema import STAR
-from starmart.session import new_work_dir, run_stamp
+from starmart.session import new_work_dir, run_stamp, shared_dir
 from starmart.sources.csv import export_summary, write_raw_table
 from starmart.sources.star import read_star
 
 Section = Callable[[DataFrame], DataFrame]
 
-# The report's sections in sheet order; rankings show the top ten.
+# The report's sections in sheet order, built from the one-pass report groups;
+# rankings show the top ten.
 REPORT_SECTIONS: tuple[tuple[str, Section], ...] = (
-    ("executive_summary", lambda w: kpis.executive_summary(kpis.headline_kpis(w))),
-    ("monthly_trend", kpis.monthly_trend),
-    ("annual_comparison", kpis.annual_comparison),
-    ("top_products", lambda w: kpis.top_products(w, 10)),
-    ("top_sellers", lambda w: kpis.top_sellers(w, 10)),
-    ("top_customers", lambda w: kpis.top_customers(w, 10)),
-    ("sales_by_region", kpis.sales_by_region),
-    ("sales_by_category", kpis.sales_by_category),
-    ("sales_by_segment", kpis.sales_by_segment),
+    ("executive_summary", lambda g: kpis.executive_summary(groups_op.headline(g))),
+    ("monthly_trend", groups_op.monthly_trend),
+    ("annual_comparison", groups_op.annual_comparison),
+    ("top_products", lambda g: groups_op.top_products(g, 10)),
+    ("top_sellers", lambda g: groups_op.top_sellers(g, 10)),
+    ("top_customers", lambda g: groups_op.top_customers(g, 10)),
+    ("sales_by_region", groups_op.sales_by_region),
+    ("sales_by_category", groups_op.sales_by_category),
+    ("sales_by_segment", groups_op.sales_by_segment),
 )
 
 # The console's sections; rankings show the top five and there is no monthly trend.
 CONSOLE_SECTIONS: tuple[tuple[str, Section], ...] = (
-    ("headline_kpis", kpis.headline_kpis),
-    ("annual_comparison", kpis.annual_comparison),
-    ("top_products", lambda w: kpis.top_products(w, 5)),
-    ("top_sellers", lambda w: kpis.top_sellers(w, 5)),
-    ("top_customers", lambda w: kpis.top_customers(w, 5)),
-    ("sales_by_region", kpis.sales_by_region),
-    ("sales_by_category", kpis.sales_by_category),
-    ("sales_by_segment", kpis.sales_by_segment),
+    ("headline_kpis", groups_op.headline),
+    ("annual_comparison", groups_op.annual_comparison),
+    ("top_products", lambda g: groups_op.top_products(g, 5)),
+    ("top_sellers", lambda g: groups_op.top_sellers(g, 5)),
+    ("top_customers", lambda g: groups_op.top_customers(g, 5)),
+    ("sales_by_region", groups_op.sales_by_region),
+    ("sales_by_category", groups_op.sales_by_category),
+    ("sales_by_segment", groups_op.sales_by_segment),
 )
 
 
@@ -49,15 +51,20 @@ def report_bundle(spark: SparkSession, wide_path: str, out_root: str,
                   now: dt.datetime | None = None) -> DataFrame:
     """Write the nine sections from one stored wide table under ``<out_root>/<stamp>/``.
 
-    The stamp (``yyyyMMdd_HHmm``) is taken once, at the start; a later run writes a new
-    stamp folder and leaves older runs alone. Returns (position, section, row_count).
+    The wide table is read once: a single grouping-sets pass writes every section's
+    groups to ``<stamp>/_groups``, and each section is selected from that. The stamp
+    (``yyyyMMdd_HHmm``) is taken once, at the start; a later run writes a new stamp
+    folder and leaves older runs alone. Returns (position, section, row_count).
     """
     stamp = run_stamp(now)
-    wide = read_sales_wide(spark, wide_path)
+    base = f"{out_root.rstrip('/')}/{stamp}"
+    groups_op.report_groups(read_sales_wide(spark, wide_path)).write.mode("errorifexists").parquet(
+        f"{base}/_groups")
+    groups = spark.read.parquet(f"{base}/_groups")
     written = []
     for position, (name, build) in enumerate(REPORT_SECTIONS, 1):
-        path = f"{out_root.rstrip('/')}/{stamp}/{name}"
-        build(wide).coalesce(1).write.mode("errorifexists").parquet(path)
+        path = f"{base}/{name}"
+        build(groups).coalesce(1).write.mode("errorifexists").parquet(path)
         written.append((position, name, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "position int, section string, row_count bigint")
 
@@ -70,8 +77,14 @@ def report_bundle_job(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def kpi_console(wide: DataFrame) -> DataFrame:
-    """The console KPI set as (position, section, row): one JSON row per result line."""
-    parts = [build(wide).select(F.lit(pos).cast("int").alias("position"), F.lit(name).alias("section"),
+    """The console KPI set as (position, section, row): one JSON row per result line.
+
+    The groups of all sections are computed in one pass and checkpointed in the
+    shared folder, so the eight sections do not rescan the wide table.
+    """
+    shared_dir(wide.sparkSession)
+    groups = groups_op.report_groups(wide).checkpoint(eager=True)
+    parts = [build(groups).select(F.lit(pos).cast("int").alias("position"), F.lit(name).alias("section"),
                                 F.to_json(F.struct("*")).alias("row"))
              for pos, (name, build) in enumerate(CONSOLE_SECTIONS, 1)]
     return reduce(DataFrame.unionByName, parts)

@@ -30,9 +30,26 @@ def read_table(spark: SparkSession, star_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.parquet(table_path(star_dir, spec.name)).select(*spec.names)
 
 
-def read_star(spark: SparkSession, star_dir: str) -> Star:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A landing written as one file with one row group is read by a single task, and
+    every stage before the first shuffle (joins, partial aggregates, writes) would run
+    on one core. A large landing already has many splits and is left untouched, so
+    this only ever moves inputs smaller than one split per core. Hash partitioning on
+    the key avoids the per-partition sort a round-robin shuffle needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, df.columns[0])
+    return df
+
+
+def read_star(spark: SparkSession, star_dir: str, spread_sales: bool = True) -> Star:
+    """The five tables of a star; the fact is spread over the cores if its scan is narrow."""
+    sales = read_table(spark, star_dir, FACT_SALES)
     return Star(
-        sales=read_table(spark, star_dir, FACT_SALES),
+        sales=spread(sales) if spread_sales else sales,
         customers=read_table(spark, star_dir, DIM_CUSTOMER),
         products=read_table(spark, star_dir, DIM_PRODUCT),
         sellers=read_table(spark, star_dir, DIM_SELLER),
