@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import previous_month
+from starmart.operators.indexing import rank_within
 from starmart.operators.measures import breakdown, measure
 
 PRODUCT_KEYS = ["product_id", "product_name", "category"]
@@ -25,7 +26,7 @@ def _pct_change(current: str, prior: str):
 
 def annual_growth(wide: DataFrame) -> DataFrame:
     """Yearly revenue with the prior year's revenue and the growth against it."""
-    yearly = breakdown(wide, ["year"], ["total_revenue"])
+    yearly = breakdown(wide, ["year"], ["total_revenue"], sort=False)
     prior = yearly.select((F.col("year") + 1).alias("year"), F.col("total_revenue").alias("prior_revenue"))
     return (yearly.join(prior, "year", "left")
             .select("year", "total_revenue", "prior_revenue",
@@ -35,7 +36,7 @@ def annual_growth(wide: DataFrame) -> DataFrame:
 
 def month_over_month(wide: DataFrame) -> DataFrame:
     """Monthly revenue against the previous calendar month ('2024-01' follows '2023-12')."""
-    monthly = breakdown(wide, ["year_month"], ["total_revenue"])
+    monthly = breakdown(wide, ["year_month"], ["total_revenue"], sort=False)
     prev = monthly.select(F.col("year_month").alias("prev_month"),
                           F.col("total_revenue").alias("prev_revenue"))
     return (monthly.withColumn("prev_month", previous_month(F.col("year_month")))
@@ -47,7 +48,7 @@ def month_over_month(wide: DataFrame) -> DataFrame:
 
 def running_revenue(wide: DataFrame) -> DataFrame:
     """Monthly revenue with its year-to-date and all-time running totals."""
-    monthly = breakdown(wide, ["year_month"], ["total_revenue"])
+    monthly = breakdown(wide, ["year_month"], ["total_revenue"], sort=False)
     upto = Window.unboundedPreceding, Window.currentRow
     in_year = Window.partitionBy(F.substring("year_month", 1, 4)).orderBy("year_month").rowsBetween(*upto)
     # One row per calendar month: bounded by the calendar, not by the data.
@@ -100,8 +101,8 @@ def new_customers_by_month(wide: DataFrame) -> DataFrame:
 
 def loss_making_products(wide: DataFrame) -> DataFrame:
     """Product groups whose total profit is negative."""
-    groups = breakdown(wide, PRODUCT_KEYS, ["total_revenue", "total_profit", "transactions"])
-    return groups.where(F.col("total_profit") < 0)
+    groups = breakdown(wide, PRODUCT_KEYS, ["total_revenue", "total_profit", "transactions"], sort=False)
+    return groups.where(F.col("total_profit") < 0).orderBy(*PRODUCT_KEYS)
 
 
 def top_products_per_category(wide: DataFrame, n: int = 3) -> DataFrame:
@@ -112,7 +113,7 @@ def top_products_per_category(wide: DataFrame, n: int = 3) -> DataFrame:
     """
     if n < 0:
         raise ValueError(f"n must be zero or positive, got {n}")
-    groups = breakdown(wide, PRODUCT_KEYS, ["total_revenue", "units"])
+    groups = breakdown(wide, PRODUCT_KEYS, ["total_revenue", "units"], sort=False)
     order = Window.partitionBy("category").orderBy(
         F.col("total_revenue").desc(), F.col("product_id").asc(), F.col("product_name").asc())
     return (groups.withColumn("rank", F.row_number().over(order))
@@ -123,17 +124,21 @@ def top_products_per_category(wide: DataFrame, n: int = 3) -> DataFrame:
 
 
 def seller_rank_in_region(wide: DataFrame) -> DataFrame:
-    """Every seller group ranked by revenue within its seller region, with its share."""
-    groups = breakdown(wide, SELLER_KEYS, ["total_revenue", "transactions"])
-    region = Window.partitionBy("seller_region")
-    order = region.orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc(),
-                           F.col("seller_name").asc())
-    return (groups.select(
-        "seller_region", "seller_id", "seller_name", "total_revenue", "transactions",
-        F.row_number().over(order).cast("int").alias("rank"),
-        (F.try_divide(F.col("total_revenue"), F.sum("total_revenue").over(region)) * 100.0)
-        .alias("share_pct"))
-        .orderBy("seller_region", "rank"))
+    """Every seller group ranked by revenue within its seller region, with its share.
+
+    Ranks come from a range-partitioned numbering rather than a window per region, so
+    a region holding most sellers is still ranked by many tasks. Region totals are one
+    row per region.
+    """
+    groups = breakdown(wide, SELLER_KEYS, ["total_revenue", "transactions"], sort=False)
+    ranked = rank_within(groups, "seller_region",
+                         [F.col("total_revenue").desc(), F.col("seller_id").asc(), F.col("seller_name").asc()])
+    totals = ranked.groupBy("seller_region").agg(F.sum("total_revenue").alias("_region_revenue"))
+    return (ranked.join(totals, "seller_region")
+            .select("seller_region", "seller_id", "seller_name", "total_revenue", "transactions",
+                    F.col("rank").cast("int").alias("rank"),
+                    (F.try_divide(F.col("total_revenue"), F.col("_region_revenue")) * 100.0).alias("share_pct"))
+            .orderBy("seller_region", "rank"))
 
 
 # --- approximate aggregates ---------------------------------------------------------

@@ -47,17 +47,21 @@ def check_top_n(n: int | None) -> None:
 
 
 def breakdown(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
-              order: Sequence[Column] | None = None, n: int | None = None) -> DataFrame:
+              order: Sequence[Column] | None = None, n: int | None = None,
+              sort: bool = True) -> DataFrame:
     """Group ``df`` by ``keys`` (rows with any null key are dropped) and aggregate.
 
     ``order`` defaults to the keys ascending. With ``n`` the result is the first n
-    rows of that order (a distributed top-k, never a full sort).
+    rows of that order (a distributed top-k, never a full sort). ``sort=False`` leaves
+    the groups unordered, for results that feed another step.
     """
     check_top_n(n)
     filtered = df
     for k in keys:
         filtered = filtered.where(F.col(k).isNotNull())
     out = filtered.groupBy(*keys).agg(*[measure(m) for m in measures])
+    if not sort and n is None:
+        return out
     out = out.orderBy(*(order if order is not None else [F.col(k).asc() for k in keys]))
     if n is not None:
         out = out.limit(n)
