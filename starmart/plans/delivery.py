@@ -72,7 +72,7 @@ def report_bundle(spark: SparkSession, wide_path: str, out_root: str,
 def report_bundle_job(spark: SparkSession, star_dir: str) -> DataFrame:
     work = new_work_dir(spark, "report_bundle")
     wide_path = f"{work}/sales_wide"
-    store_sales_wide(sales_wide(read_star(spark, star_dir)), wide_path)
+    store_sales_wide(sales_wide(read_star(spark, star_dir, spread_sales=True)), wide_path)
     return report_bundle(spark, wide_path, f"{work}/reports")
 
 
@@ -108,7 +108,7 @@ def export_raw_star(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
 
 
 def csv_sink_raw_job(spark: SparkSession, star_dir: str) -> DataFrame:
-    star = read_star(spark, star_dir)
+    star = read_star(spark, star_dir, spread_sales=True)
     tables = {"dim_customer": star.customers, "dim_product": star.products,
               "dim_seller": star.sellers, "dim_date": star.dates, "fact_sales": star.sales}
     return export_raw_star(tables, f"{new_work_dir(spark, 'csv_sink_raw')}/raw")

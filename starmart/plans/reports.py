@@ -160,12 +160,12 @@ def approx_top_products(spark: SparkSession, star_dir: str) -> DataFrame:
 # --- pricing rules ------------------------------------------------------------------------
 
 def price_lines(spark: SparkSession, star_dir: str) -> DataFrame:
-    star = read_star(spark, star_dir)
+    star = read_star(spark, star_dir, spread_sales=True)
     return pricing.price_lines(star.sales, star.products)
 
 
 def amount_reconciliation(spark: SparkSession, star_dir: str) -> DataFrame:
-    star = read_star(spark, star_dir)
+    star = read_star(spark, star_dir, spread_sales=True)
     return pricing.amount_reconciliation(star.sales, star.products)
 
 
@@ -219,7 +219,7 @@ def check_column_rules(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def duplicate_sales(spark: SparkSession, star_dir: str) -> DataFrame:
-    return quality.duplicate_sales(read_star(spark, star_dir).sales)
+    return quality.duplicate_sales(read_star(spark, star_dir, spread_sales=True).sales)
 
 
 def text_variants(spark: SparkSession, star_dir: str) -> DataFrame:

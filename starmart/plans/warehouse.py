@@ -86,7 +86,8 @@ def load_star(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
 
 
 def load_star_job(spark: SparkSession, star_dir: str) -> DataFrame:
-    return load_star(_star_tables(read_star(spark, star_dir)), new_work_dir(spark, "load_star"))
+    return load_star(_star_tables(read_star(spark, star_dir, spread_sales=True)),
+                     new_work_dir(spark, "load_star"))
 
 
 # --- row-level load with quarantine ---------------------------------------------------
@@ -127,7 +128,7 @@ def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> Da
 
 
 def load_star_with_quarantine_job(spark: SparkSession, star_dir: str) -> DataFrame:
-    return load_star_with_quarantine(_star_tables(read_star(spark, star_dir)),
+    return load_star_with_quarantine(_star_tables(read_star(spark, star_dir, spread_sales=True)),
                                      new_work_dir(spark, "load_star_with_quarantine"))
 
 
@@ -174,7 +175,7 @@ def read_sales_wide(spark: SparkSession, path: str) -> DataFrame:
 
 def sales_wide_job(spark: SparkSession, star_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'sales_wide')}/sales_wide"
-    store_sales_wide(sales_wide(read_star(spark, star_dir)), path)
+    store_sales_wide(sales_wide(read_star(spark, star_dir, spread_sales=True)), path)
     return read_sales_wide(spark, path)
 
 
@@ -192,6 +193,6 @@ def dedupe_sales(sales: DataFrame, conflicts_path: str) -> DataFrame:
 
 
 def dedupe_sales_job(spark: SparkSession, star_dir: str) -> DataFrame:
-    sales = read_star(spark, star_dir).sales
+    sales = read_star(spark, star_dir, spread_sales=True).sales
     return dedupe_sales(sales, f"{new_work_dir(spark, 'dedupe_sales')}/conflicts").orderBy("sale_id")
 

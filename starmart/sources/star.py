@@ -45,8 +45,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_star(spark: SparkSession, star_dir: str, spread_sales: bool = True) -> Star:
-    """The five tables of a star; the fact is spread over the cores if its scan is narrow."""
+def read_star(spark: SparkSession, star_dir: str, spread_sales: bool = False) -> Star:
+    """The five tables of a star.
+
+    ``spread_sales`` spreads a narrow fact scan over the cores (see ``spread``). Use it
+    for jobs that carry every fact column anyway: columns are not pruned below the
+    spreading shuffle, so aggregations that read a few columns are better off without.
+    """
     sales = read_table(spark, star_dir, FACT_SALES)
     return Star(
         sales=spread(sales) if spread_sales else sales,
