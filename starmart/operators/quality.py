@@ -156,15 +156,20 @@ def check_column_rules(tables: dict[str, DataFrame]) -> DataFrame:
 
 def sale_versions(sales: DataFrame) -> DataFrame:
     """Distinct fact rows (null equal to null) with their copy count and the number of
-    distinct versions their sale id has."""
+    distinct versions their sale id has.
+
+    Exact repeats collapse map-side; version counts are aggregated per id and joined
+    back, so no sale id's rows are ever gathered into one window.
+    """
     distinct_rows = sales.groupBy(*FACT_SALES.names).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = Window.partitionBy("sale_id")
-    return distinct_rows.withColumn("versions", F.count(F.lit(1)).over(per_id))
+    per_id = distinct_rows.groupBy("sale_id").agg(F.count(F.lit(1)).alias("versions"))
+    return distinct_rows.join(per_id, "sale_id")
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:
     """Sale ids held by more than one row: copies and distinct versions."""
-    return (sale_versions(sales).groupBy("sale_id")
+    distinct_rows = sales.groupBy(*FACT_SALES.names).agg(F.count(F.lit(1)).alias("copies"))
+    return (distinct_rows.groupBy("sale_id")
             .agg(F.sum("copies").cast("bigint").alias("copies"),
                  F.count(F.lit(1)).cast("bigint").alias("versions"))
             .where(F.col("copies") > 1)

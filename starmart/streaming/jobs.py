@@ -21,8 +21,6 @@ repeating a sale.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,53 +173,51 @@ def stream_quality_counts(spark: SparkSession, source: str, dims: Star, root: st
 
 # --- headline KPIs ---------------------------------------------------------------------------------
 
-_PARTIAL_SCHEMA = ("revenue double, profit double, cost double, margin_sum double, margin_n bigint, "
-                   "ticket_n bigint, units bigint, transactions bigint")
-
-
-def _headline_partials(root: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            partial = batch.agg(
-                F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
-                F.sum("cost").alias("cost"), F.sum("margin_pct").alias("margin_sum"),
-                F.count("margin_pct").alias("margin_n"), F.count("revenue").alias("ticket_n"),
-                F.sum("quantity").cast("bigint").alias("units"),
-                F.count(F.lit(1)).alias("transactions"))
-            _write_batch(partial, f"{root}/partials", batch_id)
-            _write_batch(batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct(),
-                         f"{root}/customers", batch_id)
-            _write_batch(batch.select("product_id").where(F.col("product_id").isNotNull()).distinct(),
-                         f"{root}/products", batch_id)
-        finally:
-            batch.unpersist()
-    return write
+_PARTIAL_SCHEMA = ("part string, customer_id bigint, product_id bigint, revenue double, profit double, "
+                   "cost double, margin_sum double, margin_n bigint, ticket_n bigint, units bigint, "
+                   "transactions bigint")
+
+
+def _headline_partial(batch: DataFrame) -> DataFrame:
+    """One job per micro-batch: additive sums (grand total) and the batch's distinct
+    customer and product keys, as one grouping-sets aggregate."""
+    sets = [[], [F.col("customer_id")], [F.col("product_id")]]
+    return (batch.groupingSets(sets, "customer_id", "product_id").agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.sum("cost").alias("cost"),
+        F.sum("margin_pct").alias("margin_sum"), F.count("margin_pct").alias("margin_n"),
+        F.count("revenue").alias("ticket_n"), F.sum("quantity").cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("transactions"))
+        .select(F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "customer")
+                .otherwise("product").alias("part"), "*")
+        .drop("_gid"))
 
 
 def stream_headline_kpis(spark: SparkSession, source: str, dims: Star, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     wide = wide_stream(read_sales_stream(spark, source, max_files_per_trigger), dims)
-    _run(wide.writeStream.outputMode("append").foreachBatch(_headline_partials(root)), f"{root}/checkpoint")
+    _run(wide.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: _write_batch(_headline_partial(batch), f"{root}/partials", batch_id)),
+        f"{root}/checkpoint")
     partials = _batches(spark, f"{root}/partials", _PARTIAL_SCHEMA)
-    totals = partials.agg(
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("total_profit"),
-        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("total_cost"),
-        F.try_divide(F.sum("margin_sum"), F.sum("margin_n")).alias("avg_margin_pct"),
-        F.try_divide(F.sum("revenue"), F.sum("ticket_n")).alias("avg_ticket"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("transactions"))
-    customers = _batches(spark, f"{root}/customers", "customer_id bigint").agg(
-        F.count_distinct("customer_id").cast("bigint").alias("unique_customers"))
-    products = _batches(spark, f"{root}/products", "product_id bigint").agg(
-        F.count_distinct("product_id").cast("bigint").alias("products_sold"))
-    # Three global aggregates, one row each, side by side.
-    joined = (totals.withColumn("_k", F.lit(1))
-              .join(customers.withColumn("_k", F.lit(1)), "_k")
-              .join(products.withColumn("_k", F.lit(1)), "_k"))
+    total = F.col("part") == "total"
+
+    def total_sum(c: str):
+        return F.sum(F.when(total, F.col(c)))
+    folded = partials.agg(
+        F.coalesce(total_sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(total_sum("profit"), F.lit(0.0)).alias("total_profit"),
+        F.coalesce(total_sum("cost"), F.lit(0.0)).alias("total_cost"),
+        F.try_divide(total_sum("margin_sum"), total_sum("margin_n")).alias("avg_margin_pct"),
+        F.try_divide(total_sum("revenue"), total_sum("ticket_n")).alias("avg_ticket"),
+        F.coalesce(total_sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(total_sum("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
+        F.count_distinct(F.when(F.col("part") == "customer", F.col("customer_id"))).cast("bigint")
+        .alias("unique_customers"),
+        F.count_distinct(F.when(F.col("part") == "product", F.col("product_id"))).cast("bigint")
+        .alias("products_sold"))
     rounded = ("total_revenue", "total_profit", "total_cost", "avg_margin_pct", "avg_ticket")
-    return joined.select(*[round_half_even(F.col(c)).alias(c) if c in rounded else F.col(c)
+    return folded.select(*[round_half_even(F.col(c)).alias(c) if c in rounded else F.col(c)
                            for c in HEADLINE_KPIS])
 
 
