@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import kpis
@@ -61,11 +62,16 @@ def report_bundle(spark: SparkSession, wide_path: str, out_root: str,
     groups_op.report_groups(read_sales_wide(spark, wide_path)).write.mode("errorifexists").parquet(
         f"{base}/_groups")
     groups = spark.read.parquet(f"{base}/_groups")
-    written = []
-    for position, (name, build) in enumerate(REPORT_SECTIONS, 1):
-        path = f"{base}/{name}"
-        build(groups).coalesce(1).write.mode("errorifexists").parquet(path)
-        written.append((position, name, spark.read.parquet(path).count()))
+
+    def write(position: int, name: str, build: Section) -> tuple[int, str, int]:
+        rows = Observation(f"report_{name}")
+        (build(groups).observe(rows, F.count(F.lit(1)).alias("n")).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{base}/{name}"))
+        return position, name, int(rows.get["n"])
+
+    # The sections are independent small jobs over the grouped table; submit them together.
+    with ThreadPoolExecutor(max_workers=len(REPORT_SECTIONS)) as pool:
+        written = list(pool.map(lambda item: write(item[0], *item[1]), enumerate(REPORT_SECTIONS, 1)))
     return spark.createDataFrame(written, "position int, section string, row_count bigint")
 
 

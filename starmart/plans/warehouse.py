@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +71,14 @@ def load_star(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
     """
     spark = next(iter(raw.values())).sparkSession
     dims = {s.name: raw[s.name].select(s.key) for s in STAR if s.name != "fact_sales"}
-    stats = []
-    for spec in STAR:
-        judged = judge(raw[spec.name], spec, dims if spec.foreign_keys else None)
-        row = judged.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_if(F.col("failed_rule").isNotNull()).alias("bad")).first()
-        stats.append((spec.name, int(row["n"]), int(row["bad"])))
+    # All five tables are judged in one job: one aggregate row per table.
+    per_table = [judge(raw[spec.name], spec, dims if spec.foreign_keys else None)
+                 .agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("n"),
+                      F.count_if(F.col("failed_rule").isNotNull()).alias("bad"))
+                 for spec in STAR]
+    counted = {r["table_name"]: (int(r["n"]), int(r["bad"]))
+               for r in reduce(DataFrame.unionByName, per_table).collect()}
+    stats = [(spec.name, *counted[spec.name]) for spec in STAR]
     clean = all(bad == 0 for _, _, bad in stats)
     if clean:
         publish({s.name: to_declared(raw[s.name], s) for s in STAR}, target_root)
