@@ -57,3 +57,18 @@ def test_broadcast_only_within_bound(spark, data_dir):
         assert nodes(plan(kpis.sales_by_region(sales_wide(star))), "BroadcastHashJoin") == 4
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffle_join_path_gives_same_results(spark, data_dir):
+    from oracle import compare
+    star = read_star(spark, f"{data_dir}/odd")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sales_wide(star, max_rows=1)
+        broadcast = sales_wide(star)
+        for build in (kpis.headline_kpis, kpis.sales_by_region, kpis.top_customers, analytics.customer_value_table):
+            ok, msg = compare(build(shuffled).collect(), build(broadcast).collect())
+            assert ok, (build.__name__, msg)
+        assert shuffled.count() == broadcast.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
