@@ -99,6 +99,32 @@ def new_customers_by_month(wide: DataFrame) -> DataFrame:
             .orderBy("year_month"))
 
 
+def customer_retention_by_cohort(wide: DataFrame) -> DataFrame:
+    """For each first-purchase month (cohort) and each later month, how many of the
+    cohort's customers bought again, and their share of the cohort.
+
+    Everything is aggregated to one row per customer and month before the customer-level
+    join, so the busiest customer contributes at most one row per calendar month.
+    """
+    active = (wide.where(F.col("customer_id").isNotNull() & F.col("calendar_date").isNotNull())
+              .select("customer_id", "year_month").distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("year_month").alias("cohort_month"))
+    joined = active.join(cohorts, "customer_id")
+    per_month = joined.groupBy("cohort_month", "year_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_customers"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
+
+    def month_start(c: str):
+        return F.to_date(F.concat(F.col(c), F.lit("-01")))
+    return (per_month.join(sizes, "cohort_month")
+            .select("cohort_month", "year_month",
+                    F.months_between(month_start("year_month"), month_start("cohort_month")).cast("int")
+                    .alias("months_since"),
+                    "active_customers", "cohort_size",
+                    (F.col("active_customers") / F.col("cohort_size") * 100.0).alias("retention_pct"))
+            .orderBy("cohort_month", "year_month"))
+
+
 def loss_making_products(wide: DataFrame) -> DataFrame:
     """Product groups whose total profit is negative."""
     groups = breakdown(wide, PRODUCT_KEYS, ["total_revenue", "total_profit", "transactions"], sort=False)

@@ -136,6 +136,10 @@ def new_customers_by_month(spark: SparkSession, star_dir: str) -> DataFrame:
     return analytics.new_customers_by_month(wide_table(spark, star_dir))
 
 
+def customer_retention_by_cohort(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analytics.customer_retention_by_cohort(wide_table(spark, star_dir))
+
+
 def loss_making_products(spark: SparkSession, star_dir: str) -> DataFrame:
     return analytics.loss_making_products(wide_table(spark, star_dir))
 
@@ -174,6 +178,11 @@ def unit_price_drift(spark: SparkSession, star_dir: str) -> DataFrame:
     return pricing.unit_price_drift(star.sales, star.products)
 
 
+def price_drift_by_product(spark: SparkSession, star_dir: str) -> DataFrame:
+    star = read_star(spark, star_dir)
+    return pricing.price_drift_by_product(star.sales, star.products)
+
+
 def discount_band_check(spark: SparkSession, star_dir: str) -> DataFrame:
     return pricing.discount_band_check(wide_table(spark, star_dir))
 
