@@ -260,3 +260,18 @@ def customers_without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame
     buyers = sales.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (customers.select("customer_id").distinct()
             .join(buyers, "customer_id", "left_anti").orderBy("customer_id"))
+
+
+def late_sales_profile(wide: DataFrame) -> DataFrame:
+    """Sales whose day is earlier than the latest day of any sale with a smaller id, per
+    month of their day: how many, and how many days late on average and at most."""
+    from starmart.operators.indexing import max_before
+    dated = wide.where(F.col("calendar_date").isNotNull()).select("sale_id", "calendar_date", "year_month")
+    flagged = max_before(dated, "sale_id", "calendar_date", "latest_before")
+    late = flagged.where(F.col("calendar_date") < F.col("latest_before")).withColumn(
+        "days_late", F.datediff("latest_before", "calendar_date"))
+    return (late.groupBy("year_month")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("late_sales"),
+                 F.avg("days_late").alias("mean_days_late"),
+                 F.max("days_late").cast("int").alias("max_days_late"))
+            .orderBy("year_month"))

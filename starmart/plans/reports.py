@@ -231,6 +231,10 @@ def duplicate_sales(spark: SparkSession, star_dir: str) -> DataFrame:
     return quality.duplicate_sales(read_star(spark, star_dir, spread_sales=True).sales)
 
 
+def late_sales_profile(spark: SparkSession, star_dir: str) -> DataFrame:
+    return quality.late_sales_profile(wide_table(spark, star_dir))
+
+
 def text_variants(spark: SparkSession, star_dir: str) -> DataFrame:
     return quality.text_variants(_tables(spark, star_dir))
 

@@ -103,3 +103,16 @@ def test_seller_rank_in_region_shares(spark, data_dir):
     for region, rs in by_region.items():
         assert sorted(r["rank"] for r in rs) == list(range(1, len(rs) + 1))
         assert abs(sum(r["share_pct"] for r in rs) - 100.0) < 1e-6
+
+
+def test_max_before_brute_force(spark):
+    from starmart.operators.indexing import max_before
+    # Repeated ids share a position: neither copy counts as earlier than the other.
+    rows = [(i // 2 if i % 7 else i // 2 + 1, (i * 37) % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, v int")
+    got = sorted((r["id"], r["v"], r["max_before"]) for r in max_before(df, "id", "v", partitions=5).collect())
+
+    def brute(k):
+        earlier = [v for i, v in rows if i < k]
+        return max(earlier) if earlier else None
+    assert got == sorted((i, v, brute(i)) for i, v in rows)
