@@ -67,21 +67,21 @@ def with_foreign_key_flag(df: DataFrame, spec: TableSpec, dimension_keys: dict[s
     return out.drop(*[f"_hit{i}" for i in range(len(spec.foreign_keys))])
 
 
-def judge(df: DataFrame, spec: TableSpec, dimension_keys: dict[str, DataFrame] | None = None,
+def check_rows(df: DataFrame, spec: TableSpec, dimension_keys: dict[str, DataFrame] | None = None,
           rule_col: str = "failed_rule") -> DataFrame:
     """``df`` (columns of ``spec``) plus ``rule_col``: the first rule broken, or null."""
     not_null = _any([F.col(c.name).isNull() for c in spec.columns if not c.nullable])
     width = _any([F.char_length(F.col(c.name)) > c.width for c in spec.columns if c.width])
     precision = _any([decimal_misfit(F.col(c.name), c.declared)
                       for c in spec.columns if c.declared.startswith("decimal")])
-    judged = with_duplicate_flag(df, spec)
+    checked = with_duplicate_flag(df, spec)
     orphan = F.lit(False)
     if spec.foreign_keys and dimension_keys is not None:
-        judged = with_foreign_key_flag(judged, spec, dimension_keys)
+        checked = with_foreign_key_flag(checked, spec, dimension_keys)
         orphan = F.col("_orphan")
     rule = (F.when(not_null, "not_null").when(width, "width").when(precision, "precision")
             .when(F.col("_dup"), "duplicate_key").when(orphan, "foreign_key"))
-    return judged.withColumn(rule_col, rule).select(*spec.names, rule_col)
+    return checked.withColumn(rule_col, rule).select(*spec.names, rule_col)
 
 
 def to_declared(df: DataFrame, spec: TableSpec) -> DataFrame:

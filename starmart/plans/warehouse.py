@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import quality
-from starmart.operators.load_rules import judge, to_declared
+from starmart.operators.load_rules import check_rows, to_declared
 from starmart.operators.wide import sales_wide
 from starmart.plans.publish import publish, read_current, version_path
 from starmart.schema import STAR, WIDE_NAMES
@@ -71,8 +71,8 @@ def load_star(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
     """
     spark = next(iter(raw.values())).sparkSession
     dims = {s.name: raw[s.name].select(s.key) for s in STAR if s.name != "fact_sales"}
-    # All five tables are judged in one job: one aggregate row per table.
-    per_table = [judge(raw[spec.name], spec, dims if spec.foreign_keys else None)
+    # All five tables are checked in one job: one aggregate row per table.
+    per_table = [check_rows(raw[spec.name], spec, dims if spec.foreign_keys else None)
                  .agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("failed_rule").isNotNull()).alias("bad"))
                  for spec in STAR]
@@ -97,22 +97,22 @@ def load_star_job(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
     """Publish rows that pass the load rules and quarantine the others with their first
-    failing rule. Exact repeats are kept once; dimensions are judged before the fact,
+    failing rule. Exact repeats are kept once; dimensions are checked before the fact,
     whose keys must exist among the accepted dimension rows. Everything is published
-    as one version, after all five tables are judged."""
+    as one version, after all five tables are checked."""
     spark = next(iter(raw.values())).sparkSession
-    judged: dict[str, DataFrame] = {}
+    checked: dict[str, DataFrame] = {}
     accepted_keys: dict[str, DataFrame] = {}
     for spec in STAR:
         distinct = raw[spec.name].distinct()
-        j = judge(distinct, spec, accepted_keys if spec.foreign_keys else None)
-        judged[spec.name] = j
+        j = check_rows(distinct, spec, accepted_keys if spec.foreign_keys else None)
+        checked[spec.name] = j
         if not spec.foreign_keys:
             accepted_keys[spec.name] = j.where(F.col("failed_rule").isNull()).select(spec.key)
-    outputs = {s.name: to_declared(judged[s.name].where(F.col("failed_rule").isNull()), s) for s in STAR}
+    outputs = {s.name: to_declared(checked[s.name].where(F.col("failed_rule").isNull()), s) for s in STAR}
     quarantine = None
     for spec in STAR:
-        bad = judged[spec.name].where(F.col("failed_rule").isNotNull()).select(
+        bad = checked[spec.name].where(F.col("failed_rule").isNotNull()).select(
             F.lit(spec.name).alias("table_name"),
             F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false"}).alias("raw_row"),
             F.col("failed_rule").alias("rule"))
