@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _new_version() -> str:
+def new_version_id() -> str:
+    """A fresh, time-ordered version id."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -30,7 +31,7 @@ def publish(tables: dict[str, DataFrame], root: str,
     """Write every table of ``tables`` as one new version under ``root``; then log it."""
     if not tables:
         raise ValueError("nothing to publish")
-    version = _new_version()
+    version = new_version_id()
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")

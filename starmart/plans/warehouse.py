@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.operators import quality
 from starmart.operators.load_rules import check_rows, to_declared
 from starmart.operators.wide import sales_wide
-from starmart.plans.publish import publish, read_current, version_path
+from starmart.plans.publish import new_version_id, publish, read_current
 from starmart.schema import STAR, WIDE_NAMES
 from starmart.session import new_work_dir, shared_dir
 from starmart.sources.star import Star, read_star
@@ -99,32 +99,42 @@ def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> Da
     """Publish rows that pass the load rules and quarantine the others with their first
     failing rule. Exact repeats are kept once; dimensions are checked before the fact,
     whose keys must exist among the accepted dimension rows. Everything is published
-    as one version, after all five tables are checked."""
+    as one version, after all five tables are checked.
+
+    Each table's rules are evaluated once: the checked rows are staged (partitioned by
+    outcome, accepted or quarantined) while the row counts are observed in the same pass, and the
+    accepted rows, the quarantine and the fact's key lookups all read the staged rows.
+    """
     spark = next(iter(raw.values())).sparkSession
-    checked: dict[str, DataFrame] = {}
+    staging = f"{target_root.rstrip('/')}/staging/{new_version_id()}"
     accepted_keys: dict[str, DataFrame] = {}
+    staged: dict[str, DataFrame] = {}
+    counts = []
     for spec in STAR:
-        distinct = raw[spec.name].distinct()
-        j = check_rows(distinct, spec, accepted_keys if spec.foreign_keys else None)
-        checked[spec.name] = j
+        read_rows, checked_rows = Observation(f"read_{spec.name}"), Observation(f"checked_{spec.name}")
+        distinct = raw[spec.name].observe(read_rows, F.count(F.lit(1)).alias("n")).distinct()
+        checked = check_rows(distinct, spec, accepted_keys if spec.foreign_keys else None)
+        outcome = F.when(F.col("failed_rule").isNull(), "accepted").otherwise("quarantined")
+        (checked.withColumn("outcome", outcome)
+         .observe(checked_rows, F.count(F.lit(1)).alias("n"),
+                  F.count_if(F.col("failed_rule").isNull()).alias("ok"))
+         .write.mode("errorifexists").partitionBy("outcome").parquet(f"{staging}/{spec.name}"))
+        # An explicit schema: an empty table stages a folder without data files.
+        staged_schema = checked.schema.add("outcome", "string")
+        staged[spec.name] = spark.read.schema(staged_schema).parquet(f"{staging}/{spec.name}")
         if not spec.foreign_keys:
-            accepted_keys[spec.name] = j.where(F.col("failed_rule").isNull()).select(spec.key)
-    outputs = {s.name: to_declared(checked[s.name].where(F.col("failed_rule").isNull()), s) for s in STAR}
-    quarantine = None
-    for spec in STAR:
-        bad = checked[spec.name].where(F.col("failed_rule").isNotNull()).select(
+            accepted_keys[spec.name] = staged[spec.name].where(F.col("outcome") == "accepted").select(spec.key)
+        n_read, n_distinct = int(read_rows.get["n"]), int(checked_rows.get["n"])
+        n_ok = int(checked_rows.get["ok"])
+        counts.append((spec.name, n_read, n_read - n_distinct, n_ok, n_distinct - n_ok))
+    outputs = {s.name: to_declared(staged[s.name].where(F.col("outcome") == "accepted"), s) for s in STAR}
+    outputs["quarantine"] = reduce(DataFrame.unionByName, [
+        staged[spec.name].where(F.col("outcome") == "quarantined").select(
             F.lit(spec.name).alias("table_name"),
             F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false"}).alias("raw_row"),
             F.col("failed_rule").alias("rule"))
-        quarantine = bad if quarantine is None else quarantine.unionByName(bad)
-    outputs["quarantine"] = quarantine
-    version = publish(outputs, target_root)
-    counts = []
-    for spec in STAR:
-        read = raw[spec.name].count()
-        distinct = raw[spec.name].distinct().count()
-        loaded = spark.read.parquet(version_path(target_root, version, spec.name)).count()
-        counts.append((spec.name, read, read - distinct, loaded, distinct - loaded))
+        for spec in STAR])
+    publish(outputs, target_root)
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, repeats_dropped bigint, rows_loaded bigint, "
                 "rows_quarantined bigint")
