@@ -160,11 +160,13 @@ def sale_versions(sales: DataFrame) -> DataFrame:
     distinct versions their sale id has.
 
     Exact repeats collapse map-side; version counts are aggregated per id and joined
-    back, so no sale id's rows are ever gathered into one window.
+    back, so no sale id's rows are ever gathered into one window. A null sale id is
+    one id, matched to itself, as in the grouping.
     """
-    distinct_rows = sales.groupBy(*FACT_SALES.names).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = distinct_rows.groupBy("sale_id").agg(F.count(F.lit(1)).alias("versions"))
-    return distinct_rows.join(per_id, "sale_id")
+    distinct_rows = sales.groupBy(*FACT_SALES.names).agg(F.count(F.lit(1)).alias("copies")).alias("r")
+    per_id = distinct_rows.groupBy("sale_id").agg(F.count(F.lit(1)).alias("versions")).alias("v")
+    return (distinct_rows.join(per_id, F.col("r.sale_id").eqNullSafe(F.col("v.sale_id")))
+            .select("r.*", "v.versions"))
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ conflicts table (every version of ids that arrived in two or more versions).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import FACT_SALES
@@ -75,9 +75,14 @@ def _versions(spark: SparkSession, root: str) -> DataFrame:
         stored = spark.read.parquet(f"{root}/versions")
     except AnalysisException:
         return spark.createDataFrame([], FACT_SALES.raw_schema()).withColumn("_n", F.lit(0))
-    # Rows of one sale id share a bucket, so this window never crosses buckets.
-    per_id = Window.partitionBy("bucket", "sale_id")
-    return stored.withColumn("_n", F.count(F.lit(1)).over(per_id))
+    # Versions are counted per id with map-side combining and joined back, rather than
+    # counted by a window per id, so an id holding many versions (a null id, say) is not
+    # gathered into one task; adaptive execution splits such a key in the join. Rows of
+    # one sale id share a bucket, and a null id is matched to itself.
+    s = stored.alias("s")
+    per_id = stored.groupBy("bucket", "sale_id").agg(F.count(F.lit(1)).alias("_n")).alias("c")
+    same_id = (F.col("s.bucket") == F.col("c.bucket")) & F.col("s.sale_id").eqNullSafe(F.col("c.sale_id"))
+    return s.join(per_id, same_id).select("s.*", "c._n")
 
 
 def current_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from starmart.operators import kpis
 from starmart.operators.wide import sales_wide
 from starmart.plans import upsert
 from starmart.operators.quality import dedupe_sales
+from starmart.schema import FACT_SALES
 from starmart.sources.star import read_star
 from starmart.streaming import jobs
 
@@ -105,3 +106,35 @@ def test_upsert_independent_of_split_order_and_repeats(spark, landing, scratch):
         assert conflicts.exceptAll(want_conflicts).count() == 0
         assert want_conflicts.exceptAll(conflicts).count() == 0
     assert upsert.merge_batch(sales, "b0", f"{scratch}/a") is False
+
+
+def test_upsert_and_dedupe_with_null_and_hot_ids(spark, scratch):
+    # Made-up rows: a null sale id in three versions, one id in 40 versions, exact repeats.
+    def row(sale_id, q, revenue=10.0):
+        profit = None if revenue is None else revenue - 4.0
+        return (sale_id, 20240101, 1, 2, 3, q, 5.0, None, 4.0, revenue, profit)
+    rows = [row(None, 1), row(None, 2), row(None, 2), row(None, 3, None)]
+    rows += [row(7, q) for q in range(40)] + [row(7, 0)] * 5
+    rows += [row(i, 1) for i in range(100, 110)] * 2 + [row(200, None, None)] * 3
+    sales = spark.createDataFrame(rows, FACT_SALES.raw_schema())
+
+    versions: dict = {}
+    for r in set(rows):
+        versions.setdefault(r[0], set()).add(r)
+
+    def key(r):
+        return tuple((x is None, x if x is not None else 0) for x in r)
+
+    def as_sorted(df):
+        return sorted((tuple(r) for r in df.collect()), key=key)
+
+    want_clean = sorted((next(iter(v)) for v in versions.values() if len(v) == 1), key=key)
+    want_conflicts = sorted((r for v in versions.values() if len(v) > 1 for r in v), key=key)
+    clean, conflicts = dedupe_sales(sales)
+    assert as_sorted(clean) == want_clean
+    assert as_sorted(conflicts) == want_conflicts
+    for i, half in enumerate((F.col("quantity") % 2 == 0, ~(F.col("quantity") % 2 == 0)
+                              | F.col("quantity").isNull())):
+        upsert.merge_batch(sales.where(half), f"p{i}", f"{scratch}/hot")
+    assert as_sorted(upsert.current_sales(spark, f"{scratch}/hot")) == want_clean
+    assert as_sorted(upsert.conflicts(spark, f"{scratch}/hot")) == want_conflicts
