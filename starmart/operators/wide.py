@@ -5,8 +5,8 @@ a key held by k dimension rows repeats the sale k times (the star is not trusted
 to have unique keys, so no join is ever removed).
 
 Join strategy. A dimension is broadcast only after a bounded count proves it has at
-most ``max_rows`` rows (one small job checks all four at once, and stops reading a
-dimension once the bound is passed). A larger dimension is left to the planner: a
+most ``max_rows`` rows holding at most ``max_bytes`` of column data (one small job
+checks all four at once, and stops reading a dimension once the row bound is passed). A larger dimension is left to the planner: a
 sort-merge join whose hot keys (one corporate customer can hold a large share of
 sales) adaptive query execution splits across tasks.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.calendar import year_month
 from starmart.functions.numeric import ratio_pct, round_half_even
@@ -23,53 +24,77 @@ from starmart.sources.star import Star
 
 BROADCAST_MAX_ROWS_CONF = "starmart.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES_CONF = "starmart.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_MAX_BYTES_CONF, str(DEFAULT_BROADCAST_MAX_BYTES)))
+
+
+def _row_bytes(df: DataFrame):
+    """Bytes of column data in a row: text and binary by length, other values 8 bytes."""
+    parts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 4
+             if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
+             for f in df.schema.fields]
+    total = parts[0] if parts else F.lit(0)
+    for p in parts[1:]:
+        total = total + p
+    return total.cast("bigint")
+
+
 # Proven bounds, keyed by plan and input files, so repeated jobs over unchanged
 # dimension files do not count them again.
 _BOUND_CACHE: dict[tuple, bool] = {}
 
 
-def _bound_key(df: DataFrame, max_rows: int) -> tuple | None:
+def _bound_key(df: DataFrame, max_rows: int, max_bytes: int) -> tuple | None:
     try:
         files = tuple(sorted(df.inputFiles()))
     except Exception:
         return None
     if not files:
         return None
-    return df.semanticHash(), files, max_rows
+    return df.semanticHash(), files, max_rows, max_bytes
 
 
-def within_bound(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
-    """For each frame, whether it has at most ``max_rows`` rows.
+def within_bound(frames: dict[str, DataFrame], max_rows: int,
+                 max_bytes: int | None = None) -> dict[str, bool]:
+    """For each frame, whether it has at most ``max_rows`` rows and at most
+    ``max_bytes`` of column data (default: the session's broadcast byte bound).
 
     Unknown frames are counted in one job in which each branch reads at most
     ``max_rows + 1`` rows, so the check costs no more than the bound however large
     the table is. Results for file-backed frames are remembered per plan and file set.
     """
+    if not frames:
+        return {}
+    if max_bytes is None:
+        max_bytes = broadcast_max_bytes(next(iter(frames.values())).sparkSession)
     out: dict[str, bool] = {}
     todo: dict[str, DataFrame] = {}
     keys: dict[str, tuple | None] = {}
     for name, df in frames.items():
-        key = keys[name] = _bound_key(df, max_rows)
+        key = keys[name] = _bound_key(df, max_rows, max_bytes)
         if key is not None and key in _BOUND_CACHE:
             out[name] = _BOUND_CACHE[key]
         else:
             todo[name] = df
     if todo:
-        branches = [df.select(F.lit(name).alias("frame")).limit(max_rows + 1)
+        branches = [df.select(F.lit(name).alias("frame"), _row_bytes(df).alias("b")).limit(max_rows + 1)
                     for name, df in todo.items()]
         union = branches[0]
         for b in branches[1:]:
             union = union.unionByName(b)
-        counts = {r["frame"]: r["n"]
-                  for r in union.groupBy("frame").agg(F.count("*").alias("n")).collect()}
+        sizes = {r["frame"]: (r["n"], r["b"] or 0)
+                 for r in union.groupBy("frame").agg(F.count("*").alias("n"), F.sum("b").alias("b")).collect()}
         for name in todo:
-            out[name] = counts.get(name, 0) <= max_rows
+            n, b = sizes.get(name, (0, 0))
+            out[name] = n <= max_rows and b <= max_bytes
             if keys[name] is not None:
                 _BOUND_CACHE[keys[name]] = out[name]
     return out

@@ -7,7 +7,7 @@ import io
 import re
 
 from starmart.operators import analytics, kpis
-from starmart.operators.wide import sales_wide
+from starmart.operators.wide import sales_wide, within_bound
 from starmart.sources.star import read_star
 
 
@@ -59,6 +59,23 @@ def test_broadcast_only_within_bound(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_broadcast_bound_counts_bytes(spark, data_dir):
+    star = read_star(spark, f"{data_dir}/sf0.001")
+    sellers = star.sellers.select("seller_id", "name")
+    # Two sellers of id (8 bytes) and name (its length plus 4) each.
+    two = sellers.orderBy("seller_id").limit(2)
+    expected = sum(8 + len((r["name"] or "").encode()) + 4 for r in two.collect())
+    assert within_bound({"s": two}, 2, expected)["s"]
+    assert not within_bound({"s": two}, 2, expected - 1)["s"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("starmart.broadcast.maxBytes", "16")
+    try:
+        assert "BroadcastHashJoin" not in plan(kpis.sales_by_region(sales_wide(star)))
+    finally:
+        spark.conf.unset("starmart.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shuffle_join_path_gives_same_results(spark, data_dir):
     from oracle import compare
     star = read_star(spark, f"{data_dir}/odd")
