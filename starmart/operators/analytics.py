@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import previous_month
-from starmart.operators.indexing import rank_within
+from starmart.operators.indexing import count_below, rank_within
 from starmart.operators.measures import breakdown, measure
 
 PRODUCT_KEYS = ["product_id", "product_name", "category"]
@@ -85,6 +85,46 @@ def customer_value_table(wide: DataFrame) -> DataFrame:
                  F.max("calendar_date").alias("last_purchase")))
 
 
+def customer_rfm_scores(wide: DataFrame, buckets: int = 5) -> DataFrame:
+    """Recency, frequency and monetary scores of every customer id, 1 (lowest) to ``buckets``.
+
+    Per customer: the latest dated purchase, the number of sales and the revenue (to
+    cents). A customer's score on a measure is ``floor(buckets * below / n) + 1``, where
+    ``below`` is the number of customers with a smaller value and ``n`` the number with a
+    value, so equal values share a score. A customer with no dated sale has no recency
+    score. ``rfm_score`` joins the three digits.
+
+    The customer table is cut from the fact once (checkpointed in the shared folder).
+    Each measure is reduced to one row per distinct value before its running count, and
+    that count is range-partitioned, so no step gathers all customers into one task.
+    """
+    if buckets < 1:
+        raise ValueError(f"buckets must be positive, got {buckets}")
+    per_customer = (wide.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                    .agg(F.max("calendar_date").alias("last_purchase"), measure("transactions"),
+                         measure("total_revenue"))
+                    .withColumn("_monetary", F.round("total_revenue", 2))
+                    .checkpoint(eager=True))
+    measures = (("last_purchase", "recency_score"), ("transactions", "frequency_score"),
+                ("_monetary", "monetary_score"))
+    totals = per_customer.agg(*[F.count(c).alias(c) for c, _ in measures]).first()
+    out = per_customer
+    for value_col, score_col in measures:
+        values = (per_customer.where(F.col(value_col).isNotNull())
+                  .groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
+        total = totals[value_col]
+        scores = count_below(values, value_col, "_n", "_below").select(
+            value_col,
+            (F.floor(F.lit(buckets) * F.col("_below") / F.lit(max(total, 1))) + 1).cast("int").alias(score_col))
+        out = out.join(scores, value_col, "left")
+    return (out.select("customer_id", "last_purchase", "transactions", "total_revenue",
+                       "recency_score", "frequency_score", "monetary_score",
+                       F.concat_ws("", "recency_score", "frequency_score", "monetary_score")
+                       .alias("rfm_score"))
+            .withColumn("rfm_score", F.when(F.col("recency_score").isNotNull(), F.col("rfm_score")))
+            .orderBy("customer_id"))
+
+
 def new_customers_by_month(wide: DataFrame) -> DataFrame:
     """Customers whose first dated purchase falls in each month, and their revenue there."""
     per_month = (wide.where(F.col("customer_id").isNotNull() & F.col("calendar_date").isNotNull())

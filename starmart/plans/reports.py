@@ -132,6 +132,10 @@ def customer_value_table(spark: SparkSession, star_dir: str) -> DataFrame:
     return analytics.customer_value_table(wide_table(spark, star_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analytics.customer_rfm_scores(wide_table(spark, star_dir))
+
+
 def new_customers_by_month(spark: SparkSession, star_dir: str) -> DataFrame:
     return analytics.new_customers_by_month(wide_table(spark, star_dir))
 
