@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe
+from starmart.llm.chats import maximal_conversations
+from starmart.llm.nearest import nearest_vectors
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
 from starmart.session import new_work_dir
@@ -45,3 +47,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'token_files')}/ids"
     write_ids(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), path, end_id=1)
     return read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest other embeddings, by integer inner product, of every fiftieth id."""
+    return nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation that no longer one repeats, rendered as training text."""
+    return maximal_conversations(table(spark, folder, "conversations"))

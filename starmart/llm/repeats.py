@@ -53,7 +53,7 @@ def _grams(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         offset.append(first - start[np.searchsorted(words.ends, first, "right")])
         grams.append(hashes)
         before += len(words.hashes)
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
+    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
     return join(at, np.int64), join(offset, np.int64), join(grams, np.uint64)
 
 
@@ -104,7 +104,7 @@ def _match(key: tuple[pa.Scalar, ...], probes: pa.Table) -> pa.Table:
     grams = _read(probes["grams"], np.uint32)
     lengths = [len(x) for x in grams]
     distinct, where = np.unique(np.concatenate(grams), return_inverse=True)
-    count = lambda flags: np.bincount(where, flags, len(distinct)) > 0
+    count = lambda flags: np.bincount(where, flags, len(distinct)) > 0
     hit = count(_flags(probes["indexed"], lengths))
     hit &= (np.bincount(where) > 1) | count(_flags(probes["repeated"], lengths))
     parts = np.split(hit[where], np.cumsum(lengths)[:-1])
