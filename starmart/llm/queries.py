@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart.llm import bpe
 from starmart.llm.chats import maximal_conversations
+from starmart.llm.leaks import find_leaks
 from starmart.llm.nearest import nearest_vectors
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
+from starmart.llm.toxicity import fit_grader, grade_texts
 from starmart.session import new_work_dir
 
 
@@ -57,3 +59,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation that no longer one repeats, rendered as training text."""
     return maximal_conversations(table(spark, folder, "conversations"))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity grade of every document, and whether it counts as toxic."""
+    docs = table(spark, folder, "documents")
+    graded = grade_texts(docs.select("doc_id", "text"), fit_grader(docs, table(spark, folder, "labels")))
+    return graded.select("doc_id", "severity", "toxic")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document and benchmark item of which it holds an exact or edited copy."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_leaks(docs, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))

@@ -123,3 +123,17 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         whole[max(0, end - size + 1) : end] = False
     first = np.flatnonzero(whole)
     return first, mix((sums[first + size] - sums[first]) * inverses[first])
+
+
+# Letters only: ASCII letters and every byte of other characters.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(128, 256)]] = True
+
+
+def beginnings(words: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of every word (of the whole word, if it is shorter)."""
+    out, length = np.zeros(len(words.hashes), np.uint64), words.stop - words.begin
+    for i in range(size):
+        byte = words.data[np.minimum(words.begin + i, words.stop - 1)].astype(np.uint64) + np.uint64(1)
+        out = out * np.uint64(_BASE) + np.where(i < length, byte, 0)
+    return mix(out)
