@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.llm import bpe
 from starmart.llm.chats import maximal_conversations
 from starmart.llm.leaks import find_leaks
+from starmart.llm.lineruns import remove_repeated_lines
 from starmart.llm.nearest import nearest_vectors
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
@@ -73,3 +74,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = find_leaks(docs, table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs)
