@@ -11,6 +11,7 @@ from starmart.llm import bpe
 from starmart.llm.chats import maximal_conversations
 from starmart.llm.leaks import find_leaks
 from starmart.llm.lineruns import remove_repeated_lines
+from starmart.llm.nearcopies import near_copies
 from starmart.llm.nearest import nearest_vectors
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
@@ -80,3 +81,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one has."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs)
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return near_copies(table(spark, folder, "documents"))
