@@ -13,6 +13,7 @@ from starmart.llm.leaks import find_leaks
 from starmart.llm.lineruns import remove_repeated_lines
 from starmart.llm.nearcopies import near_copies
 from starmart.llm.nearest import nearest_vectors
+from starmart.llm.pagetext import fit_labeller, main_text
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
 from starmart.llm.toxicity import fit_grader, grade_texts
@@ -86,3 +87,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return near_copies(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text(pages, fit_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
