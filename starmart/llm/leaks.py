@@ -43,9 +43,11 @@ class Items(NamedTuple):
     def counted(self, found: np.ndarray) -> Items:
         """Only each item's rarer half of seeds, by how often the corpus has them."""
         times, keep = found[self.seed], np.zeros(len(self.seed), bool)
-        for i in range(len(self.ids)):
-            own = np.flatnonzero(self.item == i)
-            keep[own[times[own] <= np.median(times[own])]] = len(own) > 0
+        order = np.lexsort((times, self.item))
+        first = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
+        for own in np.split(order, first[1:-1]):  # of one item, rarest first
+            if len(own):
+                keep[own[times[own] <= times[own[len(own) // 2]]]] = True
         return self._replace(seed=self.seed[keep], item=self.item[keep], offset=self.offset[keep])
 
 
