@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.lexicon import Lexicon, compile_lexicon
-from starmart.llm.tokens import TextEncoder, merge_words
+from starmart.llm.tokens import BYTE_CHARS, TextEncoder, byte_chars, load_tokenizer, merge_texts, merge_words
 from starmart.llm.words import slices
 
 LEXICON_WORDS = 100_000
@@ -57,7 +57,7 @@ def frequent_words(docs: DataFrame, text_col: str, n: int) -> list[str]:
 def _ship_lexicon(docs: DataFrame, text_col: str, tokenizer: Tokenizer, n: int) -> str:
     """Compile the lexicon and register it with Spark; returns the name executors find it by."""
     words = [" " + w for w in frequent_words(docs, text_col, n)]
-    ids = [np.frombuffer(x, "<u4").tolist() for x in merge_words(tokenizer, words)]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in merge_texts(tokenizer, words)]
     handle, path = tempfile.mkstemp(".lexicon", dir=SparkFiles.getRootDirectory())
     os.close(handle)
     compile_lexicon(dict(zip((w.encode() for w in words), ids)), path)
@@ -65,6 +65,20 @@ def _ship_lexicon(docs: DataFrame, text_col: str, tokenizer: Tokenizer, n: int)
     return os.path.basename(path)
 
 
+# A run of Latin letters after a space or a line break, with at most one mark at its end.
+_SIMPLE = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+
+
+def _pieces(word: str) -> list[str] | None:
+    """How the tokenizer splits a simple word: a space stays with its letters, a line break doesn't."""
+    simple = _SIMPLE.fullmatch(word)
+    if not simple:
+        return None
+    before, letters, after = simple.groups()
+    parts = [before, letters, after] if before == "\n" else [before + letters, after]
+    return [byte_chars(part) for part in parts if part]
+
+
 _encoders: dict[tuple[str, str], TextEncoder] = {}
 
 
@@ -72,19 +86,20 @@ def _encoder(model: str, lexicon: str) -> TextEncoder:
     """This worker's encoder; it and its cache serve all tasks of one job."""
     if (model, lexicon) not in _encoders:
         _encoders.clear()
-        tokenizer = Tokenizer.from_file(model)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(model)
         frequent = Lexicon(SparkFiles.get(lexicon))
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+        def split(text: str) -> list[str] | None:
+            return None if any(s in text for s in special) else _WORD.findall(text)
 
         def encode(words: list[str]) -> list[bytes]:
             found = frequent.find([w.encode() for w in words])
-            unseen = iter(merge_words(tokenizer, [w for w, ids in zip(words, found) if ids is None]))
-            return [next(unseen) if ids is None else ids for ids in found]
+            unseen = [w for w, ids in zip(words, found) if ids is None]
+            merged = iter(merge_words(tokenizer, unseen, _pieces))
+            return [next(merged) if ids is None else ids for ids in found]
 
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        _encoders[model, lexicon] = TextEncoder(
-            _WORD.findall, encode, lambda texts: merge_words(tokenizer, texts), special)
+        _encoders[model, lexicon] = TextEncoder(split, encode, lambda texts: merge_texts(tokenizer, texts))
     return _encoders[model, lexicon]
 
 
@@ -97,10 +112,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     normalizer. Special tokens are recognised in texts but none is added. A null or empty text
     has no ids. Other columns are ignored.
     """
-    tokenizer = Tokenizer.from_file(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    lexicon = _ship_lexicon(docs, text_col, tokenizer, lexicon_words)
+    lexicon = _ship_lexicon(docs, text_col, load_tokenizer(model), lexicon_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model, lexicon)
@@ -117,11 +129,8 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
 
 def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of every token. Byte-level vocabularies write printable Latin-1 bytes as
-    themselves and the other bytes, in order, as the characters from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    other = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
+    """The bytes of every token."""
+    byte = {c: b for b, c in BYTE_CHARS.items()}
     special = tokenizer.get_added_tokens_decoder()
     table = []
     for i in range(tokenizer.get_vocab_size()):
@@ -130,19 +139,17 @@ def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return table
 
 
-def _decoder(model: str) -> Callable[[bytes], str]:
-    table = _token_bytes(Tokenizer.from_file(model))
-    return lambda ids: b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
-
 def decode(encoded: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """``encoded`` with the text of ``ids_col`` in ``text_col``; a null gives an empty text.
     Special tokens are kept."""
     fields = [f for f in encoded.schema if f.name != text_col]
     names = [f.name for f in fields]
+    table = _token_bytes(load_tokenizer(model))
+
+    def text_of(ids: bytes) -> str:
+        return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = _decoder(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -17,6 +17,7 @@ the blocks before it.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,10 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starmart.llm import rans
-from starmart.llm.tokens import TextEncoder, merge_words
+from starmart.llm.tokens import TextEncoder, byte_chars, load_tokenizer, merge_texts, merge_words
 
 SEGMENT_BYTES = 16 << 20
 BLOCK_IDS = 1 << 18
@@ -37,19 +37,32 @@ _FILE = ("segment long, block long, doc_ids array<long>, lengths array<long>, ta
 _ROW = pa.schema([("segment", pa.int64()), ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                   ("lengths", pa.list_(pa.int64())), ("table", pa.binary()), ("coded", pa.binary()), ("crc", pa.int64())])
 
+# A run of Latin letters with at most one mark at its end.
+_SIMPLE = re.compile("([a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+
+
+def _pieces(word: str) -> list[str] | None:
+    """How the tokenizer splits a simple word, in lower case."""
+    simple = _SIMPLE.fullmatch(word)
+    return simple and [byte_chars(part.lower()) for part in simple.groups() if part]
+
+
 _encoders: dict[str, TextEncoder] = {}
 
 
 def _encoder(model: str) -> TextEncoder:
     """This worker's encoder; its cache of words serves all tasks."""
     if model not in _encoders:
-        tokenizer = Tokenizer.from_file(model)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        encode = lambda words: merge_words(tokenizer, [w.decode() for w in words])
-        _encoders[model] = TextEncoder(lambda text: text.encode().split(), encode,
-                                       lambda texts: merge_words(tokenizer, texts), special)
+        tokenizer = load_tokenizer(model)
+        special = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
+
+        def split(text: str) -> list[bytes] | None:
+            data = text.encode().lower()  # ASCII only; the tokenizer lowers the rest
+            return None if any(s in data for s in special) else data.split()
+
+        _encoders[model] = TextEncoder(
+            split, lambda words: merge_words(tokenizer, [w.decode() for w in words], _pieces),
+            lambda texts: merge_texts(tokenizer, texts))
     return _encoders[model]
 
 
@@ -72,8 +85,8 @@ def write_ids(docs: DataFrame, model: str, path: str, end_id: int, id_col: str =
     """Encode every text, append ``end_id`` and write all ids to the new folder ``path`` in
     ascending order of the document id.
 
-    ``model`` is the path, on every machine, of a ``tokenizer.json`` that drops white space, so
-    that each word has its own ids. A null or empty text has only the end id. Null document ids
+    ``model`` is the path, on every machine, of a byte-level BPE ``tokenizer.json`` that lowers case
+    and drops white space, so that each word has its own ids. A null or empty text has only the end id. Null document ids
     come first; rows with equal ids stay separate. Other columns are ignored.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0

@@ -7,32 +7,78 @@ ids. Ids are held as little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 600_000  # bounds a worker's memory; results don't depend on it
+CACHE_WORDS = 150_000  # twice as many at most bound a worker's memory; results don't depend on it
 _CHUNK_CHARS = 1 << 20
 
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and the other bytes, in
+# order, as the characters from U+0100 on.
+_PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARS = {b: chr(b) for b in _PLAIN}
+BYTE_CHARS |= {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in BYTE_CHARS)}
 
-def packed(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-def merge_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """The ids of each word by the tokenizer's own merges."""
-    return [packed(x.ids) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+def byte_chars(piece: str) -> str:
+    """``piece`` as byte-level vocabularies spell it."""
+    return (piece if piece.isascii() else piece.encode().decode("latin-1")).translate(BYTE_CHARS)
+
+
+def load_tokenizer(model: str) -> Tokenizer:
+    """The tokenizer of a ``tokenizer.json``, without truncation and padding."""
+    tokenizer = Tokenizer.from_file(model)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def merge_texts(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    """The ids of each text by all steps of the tokenizer."""
+    some = (texts[i : i + 2000] for i in range(0, len(texts), 2000))  # the library's results are bulky
+    return [packed(x.ids) for part in some for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+
+def merge_words(tokenizer: Tokenizer, words: list[str], pieces: Callable[[str], list[str] | None]) -> list[bytes]:
+    """The ids of each word. ``pieces`` gives the parts, spelled as in the vocabulary, into which
+    the tokenizer splits a simple word; these go straight to its merges. Other words (None) take
+    all its steps."""
+    merge, out, rest = tokenizer.model.tokenize, [], []
+    for word in words:
+        parts = pieces(word)
+        if parts is None:
+            rest.append(word)
+            out.append(None)
+        else:
+            out.append(packed([token.id for part in parts for token in merge(part)]))
+    others = iter(merge_texts(tokenizer, rest))
+    return [next(others) if ids is None else ids for ids in out]
+
+
+class _Cache(dict):
+    """Words in use; a word of the generation before comes over when it is used again."""
+
+    older: dict = {}
+
+    def __missing__(self, word):
+        ids = self[word] = self.older[word]
+        return ids
 
 
 class TextEncoder:
-    """Encodes texts word by word. ``split`` cuts a text into words, ``encode`` gives the ids of
-    new words, and texts that hold one of the ``special`` strings are encoded whole, because
-    those may join or part words."""
+    """Encodes texts word by word. ``split`` cuts a text into words, or gives None if only the
+    ``whole`` text can be encoded; ``encode`` gives the ids of new words."""
 
-    def __init__(self, split: Callable[[str], list], encode: Callable[[list], list[bytes]],
-                 whole: Callable[[list[str]], list[bytes]], special: list[str]):
-        self._split, self._encode, self._whole, self._special = split, encode, whole, special
-        self._known: dict = {}
+    def __init__(self, split: Callable[[str], list | None], encode: Callable[[list], list[bytes]],
+                 whole: Callable[[list[str]], list[bytes]]):
+        self._split, self._encode, self._whole = split, encode, whole
+        self._known = _Cache()
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text is empty."""
@@ -46,12 +92,12 @@ class TextEncoder:
         yield from self._ids(chunk)
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        words = [None if any(s in t for s in self._special) else self._split(t) for t in texts]
-        new = set().union(*(w for w in words if w)).difference(self._known)
-        if len(self._known) + len(new) > CACHE_WORDS:
-            self._known.clear()
-            new = set().union(*(w for w in words if w))
-        new = list(new)
+        words = [self._split(t) for t in texts]
+        if len(self._known) > CACHE_WORDS:
+            older, self._known = self._known, _Cache()
+            older.older = {}
+            self._known.older = older
+        new = list(set().union(*(w for w in words if w)).difference(self._known).difference(self._known.older))
         self._known.update(zip(new, self._encode(new)))
         for text, own in zip(texts, words):
             yield self._whole([text])[0] if own is None else b"".join(map(self._known.__getitem__, own))
