@@ -203,7 +203,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     source = docs.select(known.alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = source.mapInArrow(_sketches, _SKETCH).checkpoint()
     texts = (sketches.where("sketch is not null").groupBy("h1", "h2")
-             .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
+             .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+             .checkpoint())
     groups = _groups(_buckets(texts.select("rep", "sketch")))
     sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     lists = groups.groupBy("rep").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import LETTERS, beginnings, slices
+from starmart.session import shared_dir
 
 SAMPLE_ROWS = 8_000
 _BEGINNING = 5
@@ -100,25 +101,34 @@ def fit_grader(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
             pairs = [np.unique((at + text) << 32 | feature) for at, text, feature in _features(batch.column(1))]
             pairs = np.concatenate(pairs or [np.zeros(0, np.int64)])
             cuts = np.searchsorted(pairs, np.arange(1, batch.num_rows) << 32)
-            own = [x.astype("<u4").tobytes() for x in np.split(pairs & 0xFFFFFFFF, cuts)][: batch.num_rows]
-            yield pa.record_batch([batch.column(0), pa.array(own, pa.binary())], ["toxic", "features"])
+            cuts = np.concatenate([[0], cuts, [len(pairs)]])[: batch.num_rows + 1].astype(np.int32)
+            own = pa.ListArray.from_arrays(pa.array(cuts), pa.array(pairs & 0xFFFFFFFF))
+            yield pa.record_batch([batch.column(0), own], ["toxic", "features"])
 
-    sample = rows.mapInArrow(extract, "toxic int, features binary").toArrow()
-    toxic = sample["toxic"].to_numpy()
+    shared_dir(docs.sparkSession)
+    sample = rows.mapInArrow(extract, "toxic int, features array<long>").checkpoint()
     none = Grader(np.zeros(0, np.int64), np.zeros(0), np.array([50.0, 51.0]))
-    if len(np.unique(toxic)) < 2:
+    total, share = sample.agg(F.count("*"), F.avg("toxic")).first()
+    if not total or share in (0, 1):
         return none
-    own = [np.frombuffer(x, "<u4") for x in sample["features"].to_pylist()]
-    text = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    known, column, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
     # Only features that toxic texts have far oftener, or more rarely, than by chance get a weight.
-    share = toxic.mean()
-    surplus = np.bincount(column, toxic[text]) - times * share
-    telling = (times >= 3) & (np.abs(surplus) >= _TELLING * np.sqrt(times * share * (1 - share)))
-    if not telling.any():
+    surplus = F.sum("toxic") - F.count("*") * share
+    telling = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+               .agg(F.count("*").alias("times"), F.abs(surplus).alias("surplus"))
+               .where((F.col("times") >= 3) & (F.col("surplus") >= _TELLING * F.sqrt(F.col("times") * share * (1 - share))))
+               .select("feature"))
+    known = np.sort(telling.toArrow()["feature"].to_numpy())
+    if not len(known):
         return none
-    known, keep = known[telling], telling[column]
-    text, column = text[keep], (np.cumsum(telling) - 1)[column[keep]]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.flatnonzero(np.isin(known, x.values.to_numpy())) for x in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(own, pa.list_(pa.int64()))], ["toxic", "features"])
+
+    sample = sample.mapInArrow(keep, "toxic int, features array<long>").toArrow()
+    toxic, own = sample["toxic"].to_numpy(), sample["features"].combine_chunks()
+    text, column = np.repeat(np.arange(len(own)), np.asarray(own.value_lengths())), np.asarray(own.flatten())
     weights, _ = _fit(text, column, len(known), toxic)
     position = np.bincount(text, weights[column], len(own))
     harsh = position > np.median(position[toxic == 1])
