@@ -6,11 +6,14 @@ the batch touches: their stored rows plus the batch's rows, de-duplicated. Becau
 the result is a set union, merging does not depend on batch split or order, and a
 redelivered batch changes nothing.
 
-Restart safety: each batch is first merged into a staging folder, then a marker
-records that the staging is complete, then the touched buckets are replaced
-(dynamic partition overwrite), and finally the batch id is logged as processed.
-A rerun skips logged batches and reuses a complete staging folder, so a stop at any
-step neither loses nor doubles a row.
+Buckets are ranges of sale ids. Ids rise with time, so a batch of new sales touches few.
+
+Restart safety: the touched buckets' new contents are first staged in a fresh folder, which
+a log then records as complete; they replace the stored buckets (dynamic partition
+overwrite), and finally the batch id is logged as processed. A stop before the first log
+entry leaves nothing but an unused folder. After a stop between the two, the next merge of
+any batch first finishes the staged one, so no later work is built on or overwritten by
+half a merge. A stop at any step neither loses nor doubles a row.
 
 Reads: the sales table (one row per sale id whose versions all agree) and the
 conflicts table (every version of ids that arrived in two or more versions).
@@ -18,17 +21,19 @@ conflicts table (every version of ids that arrived in two or more versions).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import FACT_SALES
 
-DEFAULT_BUCKETS = 64
+BUCKET_IDS = 5_000_000
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("sale_id"), F.lit(buckets)).cast("int")
+def _bucket(bucket_ids: int):
+    return F.coalesce(F.floor(F.col("sale_id") / F.lit(bucket_ids)), F.lit(-1)).cast("bigint")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,34 +44,57 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def processed_batches(spark: SparkSession, root: str) -> set[str]:
+def _log(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The log ``name``: a batch id and a folder for each entry."""
+    schema = "batch_id string, folder string"
     try:
-        return {r["batch_id"] for r in spark.read.parquet(f"{root}/processed").select("batch_id").collect()}
+        return spark.read.schema(schema).parquet(f"{root}/{name}")
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], schema)
+
 
+def _record(spark: SparkSession, root: str, name: str, batch_id: str, folder: str) -> None:
+    (spark.createDataFrame([(batch_id, folder)], "batch_id string, folder string")
+     .coalesce(1).write.mode("append").parquet(f"{root}/{name}"))
 
-def merge_batch(batch: DataFrame, batch_id: str, root: str, buckets: int = DEFAULT_BUCKETS) -> bool:
+
+def stage_batch(batch: DataFrame, batch_id: str, root: str, bucket_ids: int = BUCKET_IDS) -> str:
+    """Write the new contents of every bucket that ``batch`` touches, and log them as complete."""
+    spark = batch.sparkSession
+    incoming = batch.select(*FACT_SALES.names).distinct().withColumn("bucket", _bucket(bucket_ids))
+    merged = incoming
+    if _exists(spark, f"{root}/versions"):
+        # At most one value for each range of ids.
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        stored = spark.read.parquet(f"{root}/versions").where(F.col("bucket").isin(touched))
+        merged = stored.select(*FACT_SALES.names, "bucket").unionByName(incoming).distinct()
+    folder = f"{root}/staging/{uuid.uuid4().hex}"
+    merged.write.partitionBy("bucket").parquet(folder)
+    _record(spark, root, "staged", batch_id, folder)
+    return folder
+
+
+def finish_staged(spark: SparkSession, root: str) -> None:
+    """Put staged buckets in place and log their batch; there is one such batch at most."""
+    open_batches = _log(spark, root, "staged").join(_log(spark, root, "processed"), ["batch_id", "folder"], "left_anti")
+    for row in open_batches.collect():
+        staged = spark.read.schema(FACT_SALES.raw_schema().add("bucket", "long")).parquet(row["folder"])
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(f"{root}/versions"))
+        _record(spark, root, "processed", row["batch_id"], row["folder"])
+
+
+def merge_batch(batch: DataFrame, batch_id: str, root: str, bucket_ids: int = BUCKET_IDS) -> bool:
     """Merge one batch of fact rows; False when the batch was already merged."""
     spark = batch.sparkSession
-    if batch_id in processed_batches(spark, root):
+    finish_staged(spark, root)
+    if not _log(spark, root, "processed").where(F.col("batch_id") == batch_id).isEmpty():
         return False
-    staging = f"{root}/staging/batch_id={batch_id}"
-    staged_marker = f"{root}/staged/batch_id={batch_id}"
-    if not _exists(spark, staged_marker):
-        incoming = batch.select(*FACT_SALES.names).distinct().withColumn("bucket", _bucket(buckets))
-        # At most ``buckets`` values.
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        merged = incoming
-        if touched and _exists(spark, f"{root}/versions"):
-            stored = spark.read.parquet(f"{root}/versions").where(F.col("bucket").isin(touched))
-            merged = stored.select(*FACT_SALES.names, "bucket").unionByName(incoming).distinct()
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(staged_marker)
-    staged = spark.read.parquet(staging)
-    (staged.select(*FACT_SALES.names, "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{root}/versions"))
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{root}/processed")
+    folder = stage_batch(batch, batch_id, root, bucket_ids)
+    finish_staged(spark, root)
+    # The staged copy was made by this call and is no longer read.
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     return True
 
 

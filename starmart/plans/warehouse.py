@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.operators import quality
 from starmart.operators.load_rules import check_rows, to_declared
 from starmart.operators.wide import sales_wide
-from starmart.plans.publish import new_version_id, publish, read_current
-from starmart.schema import STAR, WIDE_NAMES
+from starmart.plans.publish import current_version, new_version_id, publish, read_current, version_path
+from starmart.schema import STAR, WIDE_NAMES, wide_schema
 from starmart.session import new_work_dir, shared_dir
 from starmart.sources.star import Star, read_star
 
@@ -162,13 +162,14 @@ def full_refresh(source: DataFrame, target_root: str, table: str,
 # --- wide table ----------------------------------------------------------------------------
 
 def store_sales_wide(wide: DataFrame, path: str) -> dict[str, int]:
-    """Write the wide table partitioned by year, replacing the previous one, and report
-    the advisory quality checks measured during the same pass (never blocking)."""
+    """Write the wide table partitioned by year, replacing the previous one as a whole once
+    it is complete, and report the advisory quality checks measured during the same pass
+    (never blocking)."""
     metrics = Observation("sales_wide_quality")
     observed = wide.observe(
         metrics, *quality.advisory_metrics(),
         *[F.count_if(quality.is_missing(wide, c)).alias(f"nulls:{c}") for c in wide.columns])
-    observed.write.mode("overwrite").partitionBy("year").parquet(path)
+    publish({"sales_wide": observed}, path, {"sales_wide": ["year"]})
     found = {k: int(v) for k, v in metrics.get.items()}
     nulls = {k[6:]: v for k, v in found.items() if k.startswith("nulls:") and v > 0}
     log.warning("sales_wide: %d rows x %d columns", found["row_count"], len(wide.columns))
@@ -183,7 +184,10 @@ def store_sales_wide(wide: DataFrame, path: str) -> dict[str, int]:
 
 def read_sales_wide(spark: SparkSession, path: str) -> DataFrame:
     """The stored wide table, columns in declared order (the year partition included)."""
-    return spark.read.parquet(path).select(*WIDE_NAMES)
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no wide table stored under {path}")
+    return spark.read.schema(wide_schema()).parquet(version_path(path, version, "sales_wide")).select(*WIDE_NAMES)
 
 
 def sales_wide_job(spark: SparkSession, star_dir: str) -> DataFrame:
