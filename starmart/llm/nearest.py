@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 GROUP_ROWS = 4096
 SEGMENTS = (4, 16)
+_QUERIES, _PAIRS = 128, 1 << 15  # at a time, to bound a task's memory
 
 _PAIR = "query_id long, vec_id long, score long"
 
@@ -28,7 +29,10 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index of the query, index of the vector and score of each query's ``k`` best vectors."""
-    product = lambda q, v: np.einsum("ij,ij->i", queries[q], vectors[v])
+    def product(q: np.ndarray, v: np.ndarray) -> np.ndarray:
+        parts = [slice(i, i + _PAIRS) for i in range(0, len(q), _PAIRS)]
+        return np.concatenate([np.zeros(0, np.int64), *(np.einsum("ij,ij->i", queries[q[p]], vectors[v[p]]) for p in parts)])
+
     levels = [(_statistics(queries, s), _statistics(vectors, s)) for s in SEGMENTS]
     size = lambda x: np.sqrt(np.einsum("ij,ij->i", *[x.astype(np.float64)] * 2))
     slack = 0.5 + 1e-9 * size(queries) * (size(vectors).max() if len(vectors) else 0)
@@ -40,10 +44,10 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     scores = product(q, likely.ravel()).astype(np.float64).reshape(likely.shape)
     scores[np.take_along_axis(bound, likely, 1) == -np.inf] = -np.inf
     least = np.sort(scores, axis=1)[:, -k] if first >= k else np.full(len(queries), -np.inf)
-    q, v = np.nonzero((bound > -np.inf) & (bound >= (least - slack)[:, None]))
+    left = (bound > -np.inf) & (bound >= (least - slack)[:, None])
     for of_query, of_vector in levels[1:]:
-        near = np.einsum("ij,ij->i", of_query[q], of_vector[v]) >= (least - slack)[q]
-        q, v = q[near], v[near]
+        left &= of_query @ of_vector.T >= (least - slack)[:, None]
+    q, v = np.nonzero(left)
     score = product(q, v)
     order = np.lexsort((ids[v], -score, q))
     q, v, score = q[order], v[order], score[order]
@@ -60,8 +64,8 @@ def _search(k: int):
             (qi, q), (vi, v) = [
                 (ids[own == n], np.asarray(x.filter(pa.array(own == n)).flatten(), np.int64).reshape(-1, n) if n
                  else np.zeros((int((own == n).sum()), 1), np.int64)) for (ids, x), own in zip(sides, lengths)]
-            for at in range(0, len(q), 512):
-                a, b, score = _best(q[at : at + 512], qi[at : at + 512], v, vi, k)
+            for at in range(0, len(q), _QUERIES):
+                a, b, score = _best(q[at : at + _QUERIES], qi[at : at + _QUERIES], v, vi, k)
                 found.append((qi[at + a], vi[b], score))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
