@@ -96,8 +96,10 @@ def _varied(page: list[tuple[Block, int]], others: list[str], draw: random.Rando
 def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Labeller:
     """Train on at most ``sample_pages`` pages, chosen by a hash of their text. Blocks that no name
     tells about are left out of the sample."""
-    sample = (pages.where(F.length(html_col) > 0).select(F.col(html_col).cast("string").alias("html"))
-              .orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect())
+    filled = pages.where(F.length(html_col) > 0).select(
+        F.col(html_col).cast("string").alias("html"), F.xxhash64(html_col).alias("hash"))
+    last = filled.select("hash").orderBy("hash").limit(sample_pages).agg(F.max("hash")).first()[0]
+    sample = filled.where(F.col("hash") <= F.lit(last)).limit(sample_pages).collect()
     known = [[(b, known_label(b.path)) for b in read_blocks(r.html)] for r in sample]
     known = [[(b, label) for b, label in page if label is not None] for page in known]
     known = [page for page in known if page]
