@@ -6,6 +6,7 @@ import pytest
 
 from starmart.plans import upsert, warehouse
 from starmart.schema import FACT_SALES, wide_schema
+from starmart.sources.csv import CSV_OPTIONS, read_wide_csv
 
 
 def sales(spark, ids):
@@ -59,3 +60,11 @@ def test_storing_the_wide_table_replaces_all_years(spark, scratch):
     warehouse.store_sales_wide(wide([]), scratch)
     empty = warehouse.read_sales_wide(spark, scratch)
     assert empty.count() == 0 and len(empty.columns) == 31
+
+
+def test_wide_csv_keeps_line_breaks_in_names(spark, scratch):
+    # A made-up name over two lines.
+    row = tuple("Ana\nMaría" if f.name == "customer_name" else None for f in wide_schema())
+    assert "Ana\nMaría" in row
+    spark.createDataFrame([row], wide_schema()).write.options(**CSV_OPTIONS).csv(f"{scratch}/wide")
+    assert [tuple(r) for r in read_wide_csv(spark, f"{scratch}/wide").collect()] == [row]
