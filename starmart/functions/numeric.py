@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal types used to recompute amounts. Six places hold every input
-# (prices to the cent, list prices with a third decimal, discounts as fractions or
-# percents) exactly, and keep the product quantity x price x (1 - discount)
-# inside 38 digits, so Spark never drops scale mid-computation.
+# Decimal types used to recompute amounts. Six places hold usual inputs (prices to the
+# cent, list prices with a third decimal, discounts as fractions or percents) exactly,
+# and keep the product quantity x price x (1 - discount) inside 38 digits, so Spark never
+# drops scale mid-computation. Larger or finer inputs are taken as LONG_DECIMAL.
 PRICE_DECIMAL = "decimal(16,6)"
 RATE_DECIMAL = "decimal(9,6)"
 QUANTITY_DECIMAL = "decimal(10,0)"
 AMOUNT_DECIMAL = "decimal(20,2)"
+LONG_DECIMAL = "decimal(38,20)"
 
 
 def round_half_even(col: Column, places: int = 2) -> Column:
@@ -37,8 +38,10 @@ def ratio_pct(numerator: Column, denominator: Column) -> Column:
 
 
 def exact(col: Column, decimal_type: str = PRICE_DECIMAL) -> Column:
-    """A double taken at the decimal value of its shortest text, as ``decimal_type``."""
-    return col.cast(decimal_type)
+    """A double taken at the decimal value of its shortest text; null if ``decimal_type`` can't
+    hold that value exactly."""
+    value = col.try_cast(decimal_type)
+    return F.when(value.cast("double") == col.cast("double"), value)
 
 
 def round_half_up(col: Column, places: int = 2) -> Column:

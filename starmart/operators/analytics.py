@@ -234,11 +234,13 @@ def approx_top_products(wide: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all units sold.
 
     Units per product are summed exactly with map-side combining, which is both
-    cheaper and tighter than a frequency sketch on Spark; the grand total is a single
-    aggregated number used as the threshold.
+    cheaper and tighter than a frequency sketch on Spark; the grand total, a single row, is
+    added up from the products' sums.
     """
     rows = wide.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     per_product = rows.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("est_units"))
-    total = rows.agg(F.sum("quantity").cast("bigint").alias("u")).first()["u"] or 0
-    return (per_product.where(F.col("est_units") >= F.lit(share * total))
+    total = per_product.agg(F.sum("est_units").alias("_total")).withColumn("_k", F.lit(1))
+    return (per_product.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+            .where(F.col("est_units") >= F.lit(share) * F.col("_total"))
+            .select("product_id", "est_units")
             .orderBy(F.col("est_units").desc(), "product_id"))

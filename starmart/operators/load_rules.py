@@ -9,7 +9,7 @@ Rules, in the order a failing row is labelled:
 * ``foreign_key``   -- (fact only) a non-null key has no row in its dimension.
 
 Repeated keys are counted with map-side combining and joined back; dimension key
-sets are broadcast when a bounded count proves them small.
+sets are broadcast when a count proves them small.
 """
 
 from __future__ import annotations
@@ -32,10 +32,6 @@ def _any(conditions: list[Column]) -> Column:
     return out
 
 
-def _maybe_broadcast(df: DataFrame, name: str) -> DataFrame:
-    return F.broadcast(df) if within_bound({name: df}, KEY_SET_MAX_ROWS)[name] else df
-
-
 def with_duplicate_flag(df: DataFrame, spec: TableSpec, flag: str = "_dup") -> DataFrame:
     """Flag rows whose non-null key is held by more than one row.
 
@@ -57,19 +53,20 @@ def with_foreign_key_flag(df: DataFrame, spec: TableSpec, dimension_keys: dict[s
     """``dimension_keys``: dimension table name -> one-column frame of its key values."""
     out = df
     parts = []
-    for i, (fk, dim_name) in enumerate(spec.foreign_keys.items()):
+    key_sets = {fk: dimension_keys[dim].toDF(fk).distinct() for fk, dim in spec.foreign_keys.items()}
+    small = within_bound(key_sets, KEY_SET_MAX_ROWS)
+    for i, (fk, keys) in enumerate(key_sets.items()):
         hit = f"_hit{i}"
-        keys = dimension_keys[dim_name]
-        keys = keys.select(F.col(keys.columns[0]).alias(fk)).distinct().withColumn(hit, F.lit(True))
-        out = out.join(_maybe_broadcast(keys, f"{dim_name}_keys"), fk, "left")
+        keys = keys.withColumn(hit, F.lit(True))
+        out = out.join(F.broadcast(keys) if small[fk] else keys, fk, "left")
         parts.append(F.col(fk).isNotNull() & F.col(hit).isNull())
     out = out.withColumn(flag, _any(parts))
     return out.drop(*[f"_hit{i}" for i in range(len(spec.foreign_keys))])
 
 
 def check_rows(df: DataFrame, spec: TableSpec, dimension_keys: dict[str, DataFrame] | None = None,
-          rule_col: str = "failed_rule") -> DataFrame:
-    """``df`` (columns of ``spec``) plus ``rule_col``: the first rule broken, or null."""
+               rule_col: str = "failed_rule") -> DataFrame:
+    """``df`` (columns of ``spec`` and any others) plus ``rule_col``: the first rule broken, or null."""
     not_null = _any([F.col(c.name).isNull() for c in spec.columns if not c.nullable])
     width = _any([F.char_length(F.col(c.name)) > c.width for c in spec.columns if c.width])
     precision = _any([decimal_misfit(F.col(c.name), c.declared)
@@ -81,7 +78,7 @@ def check_rows(df: DataFrame, spec: TableSpec, dimension_keys: dict[str, DataFra
         orphan = F.col("_orphan")
     rule = (F.when(not_null, "not_null").when(width, "width").when(precision, "precision")
             .when(F.col("_dup"), "duplicate_key").when(orphan, "foreign_key"))
-    return checked.withColumn(rule_col, rule).select(*spec.names, rule_col)
+    return checked.withColumn(rule_col, rule).select(*df.columns, rule_col)
 
 
 def to_declared(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.calendar import calendar_attributes, date_key
+from starmart.functions.calendar import calendar_attributes, date_key, year_month
 from starmart.operators.indexing import max_before
 from starmart.schema import FACT_SALES, STAR, TableSpec
 
@@ -265,10 +265,14 @@ def customers_without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame
             .join(buyers, "customer_id", "left_anti").orderBy("customer_id"))
 
 
-def late_sales_profile(wide: DataFrame) -> DataFrame:
+def late_sales_profile(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales whose day is earlier than the latest day of any sale with a smaller id, per
-    month of their day: how many, and how many days late on average and at most."""
-    dated = wide.where(F.col("calendar_date").isNotNull()).select("sale_id", "calendar_date", "year_month")
+    month of their day: how many, and how many days late on average and at most. Each fact row
+    counts once, also where the calendar repeats its day."""
+    days = dates.groupBy("date_id").agg(F.min("calendar_date").alias("calendar_date"))
+    dated = (sales.select("sale_id", "date_id").join(days, "date_id")
+             .where(F.col("calendar_date").isNotNull())
+             .select("sale_id", "calendar_date", year_month(F.col("calendar_date")).alias("year_month")))
     flagged = max_before(dated, "sale_id", "calendar_date", "latest_before")
     late = flagged.where(F.col("calendar_date") < F.col("latest_before")).withColumn(
         "days_late", F.datediff("latest_before", "calendar_date"))

@@ -65,7 +65,7 @@ _MEASURES = {
     "total_profit": lambda: F.coalesce(F.col("profit_sum"), F.lit(0.0)),
     "total_cost": lambda: F.coalesce(F.col("cost_sum"), F.lit(0.0)),
     "units": lambda: F.coalesce(F.col("units_sum"), F.lit(0)).cast("bigint"),
-    "transactions": lambda: F.col("rows").cast("bigint"),
+    "transactions": lambda: F.coalesce(F.col("rows"), F.lit(0)).cast("bigint"),
     "avg_margin_pct": lambda: F.try_divide(F.col("margin_sum"), F.col("margin_n").cast("double")),
     "avg_ticket": lambda: F.try_divide(F.col("revenue_sum"), F.col("revenue_n").cast("double")),
     "avg_discount": lambda: F.try_divide(F.col("discount_sum"), F.col("discount_n").cast("double")),
@@ -90,7 +90,9 @@ def section(groups: DataFrame, grouping: str, measures: list[str],
 
 
 def headline(groups: DataFrame) -> DataFrame:
-    total = groups.where(F.col("grouping") == "total").select(
+    """One row, also for an empty wide table, whose groups hold no grand total."""
+    partial = [c for c in groups.columns if c not in GROUP_COLUMNS and c != "grouping"]
+    total = groups.where(F.col("grouping") == "total").agg(*[F.sum(c).alias(c) for c in partial]).select(
         *[_m(m) for m in ("total_revenue", "total_profit", "total_cost", "avg_margin_pct",
                           "avg_ticket", "units", "transactions")])
     distinct = groups.where(F.col("grouping").isin("customer_key", "product_key")).agg(

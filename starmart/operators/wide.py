@@ -4,15 +4,16 @@ Each sale is left-joined on its four keys. An unmatched sale keeps null attribut
 a key held by k dimension rows repeats the sale k times (the star is not trusted
 to have unique keys, so no join is ever removed).
 
-Join strategy. A dimension is broadcast only after a bounded count proves it has at
-most ``max_rows`` rows holding at most ``max_bytes`` of column data (one small job
-checks all four at once, and stops reading a dimension once the row bound is passed). A larger dimension is left to the planner: a
-sort-merge join whose hot keys (one corporate customer can hold a large share of
+Join strategy. A dimension is broadcast only after a count proves it has at most
+``max_rows`` rows holding at most ``max_bytes`` of column data (one job measures all
+four). A larger dimension is left to the planner: a sort-merge join whose hot keys (one corporate customer can hold a large share of
 sales) adaptive query execution splits across tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,57 +48,22 @@ def _row_bytes(df: DataFrame):
     return total.cast("bigint")
 
 
-# Proven bounds, keyed by plan and input files, so repeated jobs over unchanged
-# dimension files do not count them again.
-_BOUND_CACHE: dict[tuple, bool] = {}
-
-
-def _bound_key(df: DataFrame, max_rows: int, max_bytes: int) -> tuple | None:
-    try:
-        files = tuple(sorted(df.inputFiles()))
-    except Exception:
-        return None
-    if not files:
-        return None
-    return df.semanticHash(), files, max_rows, max_bytes
-
-
 def within_bound(frames: dict[str, DataFrame], max_rows: int,
                  max_bytes: int | None = None) -> dict[str, bool]:
     """For each frame, whether it has at most ``max_rows`` rows and at most
     ``max_bytes`` of column data (default: the session's broadcast byte bound).
 
-    Unknown frames are counted in one job in which each branch reads at most
-    ``max_rows + 1`` rows, so the check costs no more than the bound however large
-    the table is. Results for file-backed frames are remembered per plan and file set.
+    One job measures all frames: each task counts its own rows and bytes, and only these sums
+    are shuffled. Nothing is remembered, so a replaced file is measured again.
     """
     if not frames:
         return {}
     if max_bytes is None:
         max_bytes = broadcast_max_bytes(next(iter(frames.values())).sparkSession)
-    out: dict[str, bool] = {}
-    todo: dict[str, DataFrame] = {}
-    keys: dict[str, tuple | None] = {}
-    for name, df in frames.items():
-        key = keys[name] = _bound_key(df, max_rows, max_bytes)
-        if key is not None and key in _BOUND_CACHE:
-            out[name] = _BOUND_CACHE[key]
-        else:
-            todo[name] = df
-    if todo:
-        branches = [df.select(F.lit(name).alias("frame"), _row_bytes(df).alias("b")).limit(max_rows + 1)
-                    for name, df in todo.items()]
-        union = branches[0]
-        for b in branches[1:]:
-            union = union.unionByName(b)
-        sizes = {r["frame"]: (r["n"], r["b"] or 0)
-                 for r in union.groupBy("frame").agg(F.count("*").alias("n"), F.sum("b").alias("b")).collect()}
-        for name in todo:
-            n, b = sizes.get(name, (0, 0))
-            out[name] = n <= max_rows and b <= max_bytes
-            if keys[name] is not None:
-                _BOUND_CACHE[keys[name]] = out[name]
-    return out
+    sizes = [df.agg(F.lit(name).alias("frame"), F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+             for name, df in frames.items()]
+    return {r["frame"]: r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
+            for r in reduce(DataFrame.unionByName, sizes).collect()}
 
 
 def dimension_attributes(star: Star) -> dict[str, DataFrame]:
@@ -142,7 +108,7 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
 
 def sales_wide(star: Star, max_rows: int | None = None) -> DataFrame:
     """Flatten ``star`` into the 31-column analysis table (lazy; nothing is read yet
-    beyond the bounded dimension-size check)."""
+    beyond the check of the dimensions' sizes)."""
     spark = star.sales.sparkSession
     bound = broadcast_max_rows(spark) if max_rows is None else max_rows
     dims = dimension_attributes(star)

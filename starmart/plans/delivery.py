@@ -7,6 +7,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +49,30 @@ CONSOLE_SECTIONS: tuple[tuple[str, Section], ...] = (
 )
 
 
+def _write_groups(groups: DataFrame, out_root: str, minute: dt.datetime) -> str:
+    """Write ``groups`` into the folder of the first free minute; return that folder."""
+    while True:
+        base = f"{out_root.rstrip('/')}/{run_stamp(minute)}"
+        try:
+            groups.write.mode("errorifexists").parquet(f"{base}/_groups")
+            return base
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+        minute += dt.timedelta(minutes=1)
+
+
 def report_bundle(spark: SparkSession, wide_path: str, out_root: str,
                   now: dt.datetime | None = None) -> DataFrame:
     """Write the nine sections from one stored wide table under ``<out_root>/<stamp>/``.
 
     The wide table is read once: a single grouping-sets pass writes every section's
     groups to ``<stamp>/_groups``, and each section is selected from that. The stamp
-    (``yyyyMMdd_HHmm``) is taken once, at the start; a later run writes a new stamp
-    folder and leaves older runs alone. Returns (position, section, row_count).
+    (``yyyyMMdd_HHmm``) is taken once, at the start: the current minute, or the first later one
+    that no run has. Older runs are left alone. Returns (position, section, row_count).
     """
-    stamp = run_stamp(now)
-    base = f"{out_root.rstrip('/')}/{stamp}"
-    groups_op.report_groups(read_sales_wide(spark, wide_path)).write.mode("errorifexists").parquet(
-        f"{base}/_groups")
+    base = _write_groups(groups_op.report_groups(read_sales_wide(spark, wide_path)), out_root,
+                         now or dt.datetime.now(dt.timezone.utc))
     groups = spark.read.parquet(f"{base}/_groups")
 
     def write(position: int, name: str, build: Section) -> tuple[int, str, int]:

@@ -236,7 +236,8 @@ def duplicate_sales(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def late_sales_profile(spark: SparkSession, star_dir: str) -> DataFrame:
-    return quality.late_sales_profile(wide_table(spark, star_dir))
+    star = read_star(spark, star_dir)
+    return quality.late_sales_profile(star.sales, star.dates)
 
 
 def text_variants(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -58,6 +58,8 @@ def create_star_schema(spark: SparkSession, database: str = "starmart",
 
 
 def create_star_schema_job(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Declare the schema for the star in ``star_dir``; fails if one of its tables or columns is missing."""
+    read_star(spark, star_dir)
     return create_star_schema(spark, location=new_work_dir(spark, "warehouse"))
 
 
@@ -93,6 +95,18 @@ def load_star_job(spark: SparkSession, star_dir: str) -> DataFrame:
                      new_work_dir(spark, "load_star"))
 
 
+def read_loaded_star(spark: SparkSession, target_root: str) -> Star:
+    """The star that a load published last under ``target_root``, in the column types that the
+    wide table and the reports use."""
+    version = current_version(spark, target_root)
+    if version is None:
+        raise FileNotFoundError(f"no star loaded under {target_root}")
+    tables = {s.name: spark.read.parquet(version_path(target_root, version, s.name))
+              .select(*[F.col(c.name).cast(c.raw).alias(c.name) for c in s.columns]) for s in STAR}
+    return Star(sales=tables["fact_sales"], customers=tables["dim_customer"], products=tables["dim_product"],
+                sellers=tables["dim_seller"], dates=tables["dim_date"])
+
+
 # --- row-level load with quarantine ---------------------------------------------------
 
 def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
@@ -102,31 +116,24 @@ def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> Da
     as one version, after all five tables are checked.
 
     Each table's rules are evaluated once: the checked rows are staged (partitioned by
-    outcome, accepted or quarantined) while the row counts are observed in the same pass, and the
+    outcome, accepted or quarantined) with their number of copies, and the row counts, the
     accepted rows, the quarantine and the fact's key lookups all read the staged rows.
     """
     spark = next(iter(raw.values())).sparkSession
     staging = f"{target_root.rstrip('/')}/staging/{new_version_id()}"
     accepted_keys: dict[str, DataFrame] = {}
     staged: dict[str, DataFrame] = {}
-    counts = []
     for spec in STAR:
-        read_rows, checked_rows = Observation(f"read_{spec.name}"), Observation(f"checked_{spec.name}")
-        distinct = raw[spec.name].observe(read_rows, F.count(F.lit(1)).alias("n")).distinct()
+        distinct = raw[spec.name].groupBy(*spec.names).agg(F.count(F.lit(1)).alias("_copies"))
         checked = check_rows(distinct, spec, accepted_keys if spec.foreign_keys else None)
         outcome = F.when(F.col("failed_rule").isNull(), "accepted").otherwise("quarantined")
         (checked.withColumn("outcome", outcome)
-         .observe(checked_rows, F.count(F.lit(1)).alias("n"),
-                  F.count_if(F.col("failed_rule").isNull()).alias("ok"))
          .write.mode("errorifexists").partitionBy("outcome").parquet(f"{staging}/{spec.name}"))
         # An explicit schema: an empty table stages a folder without data files.
         staged_schema = checked.schema.add("outcome", "string")
         staged[spec.name] = spark.read.schema(staged_schema).parquet(f"{staging}/{spec.name}")
         if not spec.foreign_keys:
             accepted_keys[spec.name] = staged[spec.name].where(F.col("outcome") == "accepted").select(spec.key)
-        n_read, n_distinct = int(read_rows.get["n"]), int(checked_rows.get["n"])
-        n_ok = int(checked_rows.get["ok"])
-        counts.append((spec.name, n_read, n_read - n_distinct, n_ok, n_distinct - n_ok))
     outputs = {s.name: to_declared(staged[s.name].where(F.col("outcome") == "accepted"), s) for s in STAR}
     outputs["quarantine"] = reduce(DataFrame.unionByName, [
         staged[spec.name].where(F.col("outcome") == "quarantined").select(
@@ -135,8 +142,15 @@ def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> Da
             F.col("failed_rule").alias("rule"))
         for spec in STAR])
     publish(outputs, target_root)
+    good = F.col("outcome") == "accepted"
+    counted = {r["table_name"]: r for r in reduce(DataFrame.unionByName, [
+        staged[spec.name].agg(F.lit(spec.name).alias("table_name"), F.coalesce(F.sum("_copies"), F.lit(0)).alias("read"),
+                              F.count_if(good).alias("ok"), F.count_if(~good).alias("bad"))
+        for spec in STAR]).collect()}
+    rows = [(s.name, r["read"], r["read"] - r["ok"] - r["bad"], r["ok"], r["bad"])
+            for s in STAR for r in [counted[s.name]]]
     return spark.createDataFrame(
-        counts, "table_name string, rows_read bigint, repeats_dropped bigint, rows_loaded bigint, "
+        rows, "table_name string, rows_read bigint, repeats_dropped bigint, rows_loaded bigint, "
                 "rows_quarantined bigint")
 
 

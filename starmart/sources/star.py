@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT_SALES, TableSpec
 
+SPREAD_TASKS_CONF = "starmart.spread.tasks"
+
 
 class Star(NamedTuple):
     sales: DataFrame
@@ -31,24 +33,20 @@ def read_table(spark: SparkSession, star_dir: str, spec: TableSpec) -> DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+    """Hash ``df`` to as many tasks as the session setting ``starmart.spread.tasks`` names; without
+    it, read it as it is.
 
-    A landing written as one file with one row group is read by a single task, and
-    every stage before the first shuffle (joins, partial aggregates, writes) would run
-    on one core. A large landing already has many splits and is left untouched, so
-    this only ever moves inputs smaller than one split per core. Hash partitioning on
-    the key avoids the per-partition sort a round-robin shuffle needs.
+    A landing written as one file with one row group is read by a single task. Whoever loads such
+    a landing can set this; one written in parts needs no such shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, df.columns[0])
-    return df
+    tasks = df.sparkSession.conf.get(SPREAD_TASKS_CONF, None)
+    return df.repartition(int(tasks), df.columns[0]) if tasks else df
 
 
 def read_star(spark: SparkSession, star_dir: str, spread_sales: bool = False) -> Star:
     """The five tables of a star.
 
-    ``spread_sales`` spreads a narrow fact scan over the cores (see ``spread``). Use it
+    ``spread_sales`` lets the session's setting spread the fact (see ``spread``). Use it
     for jobs that carry every fact column anyway: columns are not pruned below the
     spreading shuffle, so aggregations that read a few columns are better off without.
     """
