@@ -31,6 +31,7 @@ from starmart.llm.tokens import TextEncoder, byte_chars, load_tokenizer, merge_t
 
 SEGMENT_BYTES = 16 << 20
 BLOCK_IDS = 1 << 18
+CACHE_WORDS = 400_000
 
 _FILE = ("segment long, block long, doc_ids array<long>, lengths array<long>, table binary, "
          "coded binary, crc long")
@@ -40,9 +41,14 @@ _ROW = pa.schema([("segment", pa.int64()), ("block", pa.int64()), ("doc_ids", pa
 # A run of Latin letters with at most one mark at its end.
 _SIMPLE = re.compile("([a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 
+# A mark between a letter and white space has ids of its own.
+_MARK = re.compile(rb"([.,])(?=\s)(?<=[a-z].)")
+
 
 def _pieces(word: str) -> list[str] | None:
     """How the tokenizer splits a simple word, in lower case."""
+    if word.isascii() and word.isalpha() and word.islower():
+        return [word]  # vocabularies spell these letters as themselves
     simple = _SIMPLE.fullmatch(word)
     return simple and [byte_chars(part.lower()) for part in simple.groups() if part]
 
@@ -58,11 +64,11 @@ def _encoder(model: str) -> TextEncoder:
 
         def split(text: str) -> list[bytes] | None:
             data = text.encode().lower()  # ASCII only; the tokenizer lowers the rest
-            return None if any(s in data for s in special) else data.split()
+            return None if any(s in data for s in special) else _MARK.sub(rb" \1", data).split()
 
         _encoders[model] = TextEncoder(
             split, lambda words: merge_words(tokenizer, [w.decode() for w in words], _pieces),
-            lambda texts: merge_texts(tokenizer, texts))
+            lambda texts: merge_texts(tokenizer, texts), CACHE_WORDS)
     return _encoders[model]
 
 

@@ -73,11 +73,12 @@ class _Cache(dict):
 
 class TextEncoder:
     """Encodes texts word by word. ``split`` cuts a text into words, or gives None if only the
-    ``whole`` text can be encoded; ``encode`` gives the ids of new words."""
+    ``whole`` text can be encoded; ``encode`` gives the ids of new words. Twice ``cache_words``
+    words at most, and those of one call's texts, are kept."""
 
     def __init__(self, split: Callable[[str], list | None], encode: Callable[[list], list[bytes]],
-                 whole: Callable[[list[str]], list[bytes]]):
-        self._split, self._encode, self._whole = split, encode, whole
+                 whole: Callable[[list[str]], list[bytes]], cache_words: int = CACHE_WORDS):
+        self._split, self._encode, self._whole, self._most = split, encode, whole, cache_words
         self._known = _Cache()
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -93,7 +94,7 @@ class TextEncoder:
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         words = [self._split(t) for t in texts]
-        if len(self._known) > CACHE_WORDS:
+        if len(self._known) > self._most:
             older, self._known = self._known, _Cache()
             older.older = {}
             self._known.older = older
