@@ -61,16 +61,6 @@ def merge_words(tokenizer: Tokenizer, words: list[str], pieces: Callable[[str],
     return [next(others) if ids is None else ids for ids in out]
 
 
-class _Cache(dict):
-    """Words in use; a word of the generation before comes over when it is used again."""
-
-    older: dict = {}
-
-    def __missing__(self, word):
-        ids = self[word] = self.older[word]
-        return ids
-
-
 class TextEncoder:
     """Encodes texts word by word. ``split`` cuts a text into words, or gives None if only the
     ``whole`` text can be encoded; ``encode`` gives the ids of new words. Twice ``cache_words``
@@ -79,7 +69,7 @@ class TextEncoder:
     def __init__(self, split: Callable[[str], list | None], encode: Callable[[list], list[bytes]],
                  whole: Callable[[list[str]], list[bytes]], cache_words: int = CACHE_WORDS):
         self._split, self._encode, self._whole, self._most = split, encode, whole, cache_words
-        self._known = _Cache()
+        self._known, self._older = {}, {}  # words in use, and those of the generation before
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text is empty."""
@@ -95,10 +85,11 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         words = [self._split(t) for t in texts]
         if len(self._known) > self._most:
-            older, self._known = self._known, _Cache()
-            older.older = {}
-            self._known.older = older
-        new = list(set().union(*(w for w in words if w)).difference(self._known).difference(self._known.older))
+            self._known, self._older = {}, self._known
+        missing = set().union(*(w for w in words if w)).difference(self._known)
+        new = missing.difference(self._older)
+        self._known.update((w, self._older[w]) for w in missing.difference(new))
+        new = list(new)
         self._known.update(zip(new, self._encode(new)))
         for text, own in zip(texts, words):
             yield self._whole([text])[0] if own is None else b"".join(map(self._known.__getitem__, own))
