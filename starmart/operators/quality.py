@@ -14,13 +14,13 @@ from __future__ import annotations
 import unicodedata
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import calendar_attributes, date_key, year_month
-from starmart.operators.indexing import max_before
 from starmart.schema import FACT_SALES, STAR, TableSpec
 
 
@@ -155,20 +155,6 @@ def check_column_rules(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --- repeated sales -----------------------------------------------------------------
 
-def sale_versions(sales: DataFrame) -> DataFrame:
-    """Distinct fact rows (null equal to null) with their copy count and the number of
-    distinct versions their sale id has.
-
-    Exact repeats collapse map-side; version counts are aggregated per id and joined
-    back, so no sale id's rows are ever gathered into one window. A null sale id is
-    one id, matched to itself, as in the grouping.
-    """
-    distinct_rows = sales.groupBy(*FACT_SALES.names).agg(F.count(F.lit(1)).alias("copies")).alias("r")
-    per_id = distinct_rows.groupBy("sale_id").agg(F.count(F.lit(1)).alias("versions")).alias("v")
-    return (distinct_rows.join(per_id, F.col("r.sale_id").eqNullSafe(F.col("v.sale_id")))
-            .select("r.*", "v.versions"))
-
-
 def duplicate_sales(sales: DataFrame) -> DataFrame:
     """Sale ids held by more than one row: copies and distinct versions."""
     distinct_rows = sales.groupBy(*FACT_SALES.names).agg(F.count(F.lit(1)).alias("copies"))
@@ -179,16 +165,25 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
             .orderBy("sale_id"))
 
 
-def split_sale_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one row per sale id whose rows all agree, every distinct row of conflicting ids)."""
-    clean = versions.where(F.col("versions") == 1).select(*FACT_SALES.names)
-    conflicts = versions.where(F.col("versions") > 1).select(*FACT_SALES.names)
-    return clean, conflicts
-
-
 def dedupe_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collapse exact repeats; set aside ids that arrive in conflicting versions."""
-    return split_sale_versions(sale_versions(sales))
+    """(one row per sale id whose rows all agree, every distinct row of conflicting ids).
+
+    Rows agree when each column's smallest and largest values are equal and either all or none
+    are null, so one aggregate per id, combined before its shuffle, decides it and also holds
+    the row to keep. Only conflicting ids are looked up in the fact again. Null sale ids are one id.
+    """
+    values = [c for c in FACT_SALES.names if c != "sale_id"]
+    per_id = sales.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[f(c).alias(f"_{f.__name__}_{c}") for c in values for f in (F.min, F.max, F.count)])
+    agree = reduce(Column.__and__, [
+        F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) & F.col(f"_count_{c}").isin(F.lit(0), F.col("_rows"))
+        for c in values])
+    clean = per_id.where(agree).select("sale_id", *[F.col(f"_min_{c}").alias(c) for c in values])
+    disputed = per_id.where(~agree).select(F.col("sale_id").alias("_id"))
+    conflicts = (sales.select(*FACT_SALES.names)
+                 .join(disputed, F.col("sale_id").eqNullSafe(F.col("_id")), "left_semi").distinct())
+    return clean.select(*FACT_SALES.names), conflicts
 
 
 # --- text variants ------------------------------------------------------------------
@@ -265,17 +260,32 @@ def customers_without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame
             .join(buyers, "customer_id", "left_anti").orderBy("customer_id"))
 
 
+_BEFORE_ALL_DAYS = -10_000_000  # days since 1970
+
+
 def late_sales_profile(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales whose day is earlier than the latest day of any sale with a smaller id, per
     month of their day: how many, and how many days late on average and at most. Each fact row
-    counts once, also where the calendar repeats its day."""
+    counts once, also where the calendar repeats its day; sales without an id take no part.
+
+    The latest day so far only changes at the first sale of some day. Those are one row per
+    calendar day, so each sale looks its place up among them and the fact is never sorted.
+    """
     days = dates.groupBy("date_id").agg(F.min("calendar_date").alias("calendar_date"))
-    dated = (sales.select("sale_id", "date_id").join(days, "date_id")
+    dated = (sales.where(F.col("sale_id").isNotNull()).select("sale_id", "date_id").join(days, "date_id")
              .where(F.col("calendar_date").isNotNull())
-             .select("sale_id", "calendar_date", year_month(F.col("calendar_date")).alias("year_month")))
-    flagged = max_before(dated, "sale_id", "calendar_date", "latest_before")
-    late = flagged.where(F.col("calendar_date") < F.col("latest_before")).withColumn(
-        "days_late", F.datediff("latest_before", "calendar_date"))
+             .select("sale_id", F.unix_date("calendar_date").alias("day"),
+                     year_month(F.col("calendar_date")).alias("year_month")))
+    firsts = dated.groupBy("day").agg(F.min("sale_id").alias("first_id")).toPandas().astype("int64")
+    firsts = firsts.sort_values("first_id")
+    first_ids = firsts["first_id"].to_numpy()
+    latest = np.concatenate([[_BEFORE_ALL_DAYS], firsts["day"].cummax().to_numpy()])
+
+    @F.pandas_udf("int")
+    def latest_before(sale_id: pd.Series) -> pd.Series:
+        return pd.Series(latest[np.searchsorted(first_ids, sale_id.to_numpy())])
+
+    late = dated.withColumn("days_late", latest_before("sale_id") - F.col("day")).where(F.col("days_late") > 0)
     return (late.groupBy("year_month")
             .agg(F.count(F.lit(1)).cast("bigint").alias("late_sales"),
                  F.avg("days_late").alias("mean_days_late"),

@@ -20,7 +20,7 @@ from starmart.operators.load_rules import check_rows, to_declared
 from starmart.operators.wide import sales_wide
 from starmart.plans.publish import current_version, new_version_id, publish, read_current, version_path
 from starmart.schema import STAR, WIDE_NAMES, wide_schema
-from starmart.session import new_work_dir, shared_dir
+from starmart.session import new_work_dir
 from starmart.sources.star import Star, read_star
 
 log = logging.getLogger("starmart")
@@ -215,10 +215,7 @@ def sales_wide_job(spark: SparkSession, star_dir: str) -> DataFrame:
 def dedupe_sales(sales: DataFrame, conflicts_path: str) -> DataFrame:
     """One row per sale id whose rows all agree; conflicting ids' distinct rows are
     written to ``conflicts_path``."""
-    shared_dir(sales.sparkSession)
-    # Used twice (kept rows and conflicts): cut the lineage once in the shared folder.
-    versions = quality.sale_versions(sales).checkpoint(eager=True)
-    clean, conflicts = quality.split_sale_versions(versions)
+    clean, conflicts = quality.dedupe_sales(sales)
     conflicts.write.mode("overwrite").parquet(conflicts_path)
     return clean
 
