@@ -1,12 +1,13 @@
 """Find benchmark items inside training texts, also when the copy was edited or paraphrased.
 
-1. Every run of three words of an item is a possible seed. One pass over the corpus counts them,
-   and each item keeps its rarer half, so phrases that everyone uses start no comparison.
-2. A second pass looks the seeds up in every text. Around each hit the passage is aligned with the
-   item word by word (Smith-Waterman), which forgives changed, added and missing words. The score is
-   the alignment's share of a perfect copy's.
-
-Both passes are scans: texts are never shuffled. Items go to the tasks in blocks of bounded size.
+1. Every run of three words of an item is a seed, and all seeds are looked up in every text. So a copy
+   is found by any three words in a row that its edits left alone.
+2. Around each hit the passage is aligned with the item word by word (Smith-Waterman), which forgives
+   changed, added and missing words. The score is the alignment's share of a perfect copy's. Most hits
+   are phrases that everyone uses; where the passage has too few of the item's words for the least
+   score, whatever their order, the alignment is left out.
+
+This is a scan: texts are never shuffled. Items go to the tasks in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import LETTERS, slices, windows
+from starmart.llm.words import LETTERS, Words, slices, windows
 
 ITEM_BYTES = 16 << 20
 SEED_WORDS = 3
 _MATCH, _OTHER, _GAP = 2, -1, -1
 _CELLS = 1 << 22  # of the alignment table at a time
+_HITS = 1 << 20  # places of seeds in items at a time
 
 _WORD_BYTES = LETTERS.copy()
 _WORD_BYTES[ord("0") : ord("9") + 1] = True
@@ -40,16 +42,6 @@ class Items(NamedTuple):
     item: np.ndarray
     offset: np.ndarray
 
-    def counted(self, found: np.ndarray) -> Items:
-        """Only each item's rarer half of seeds, by how often the corpus has them."""
-        times, keep = found[self.seed], np.zeros(len(self.seed), bool)
-        order = np.lexsort((times, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        for own in np.split(order, first[1:-1]):  # of one item, rarest first
-            if len(own):
-                keep[own[times[own] <= times[own[len(own) // 2]]]] = True
-        return self._replace(seed=self.seed[keep], item=self.item[keep], offset=self.offset[keep])
-
 
 def _items(rows: pa.Table) -> Items:
     words, seeds, item, offset = [], [], [], []
@@ -86,57 +78,53 @@ def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _matches(items: Items, texts: pa.Array, least: float) -> dict[int, dict[int, float]]:
-    """For texts with a copy of an item: score by item."""
-    found: dict[int, dict[int, float]] = {}
+def _common(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """How many words of the item in its row each passage has, in any order."""
+    return sum((passages == word[:, None]).any(axis=1).astype(np.int64) for word in items.T)
+
+
+def _candidates(items: Items, words: Words, length: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of text, item and the word where its copy may begin."""
     first = np.searchsorted(items.seed, np.arange(len(items.seeds) + 1))
-    length = np.array([len(w) for w in items.words])
-    for at, words in slices(texts, _WORD_BYTES):
-        start, grams = windows(words, SEED_WORDS)
-        hit, seed = _look_up(items.seeds, grams)
-        times = first[seed + 1] - first[seed]
-        entry = np.repeat(first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        position, item = np.repeat(start[hit], times), items.item[entry]
-        text = np.searchsorted(words.ends, position, "right")
+    start, grams = windows(words, SEED_WORDS)
+    hit, seed = _look_up(items.seeds, grams)
+    ends = np.cumsum(first[seed + 1] - first[seed])
+    for low in range(0, int(ends[-1]) if len(ends) else 0, _HITS):
+        each = np.arange(low, min(low + _HITS, ends[-1]))
+        of = np.searchsorted(ends, each, "right")
+        entry = first[seed[of] + 1] - (ends[of] - each)
+        position, item = start[hit[of]], items.item[entry]
         # A copy begins near the hit's position less its offset; hits that agree on it to half an
         # item's length are one candidate, looked at with half a length to spare on either side.
         half = np.maximum(length[item] // 2, 1)
         begin = (position - items.offset[entry]) // half * half - half
-        tried = np.unique(np.column_stack([text, item, begin]), axis=0)
-        while len(tried):
-            wide = 5 * (int(length[tried[:, 1]].max()) // 2 + 1)
-            text, item, begin = tried[: max(1, _CELLS // wide)].T
-            tried = tried[len(text) :]
-            spot = begin[:, None] + np.arange(wide)
-            inside = (spot >= (words.ends - words.counts)[text][:, None]) & (spot < words.ends[text][:, None])
-            inside &= np.arange(wide) < 5 * (length[item] // 2 + 1)[:, None]
-            passages = np.where(inside, words.hashes[np.clip(spot, 0, len(words.hashes) - 1)], np.uint64(0))
-            wanted = np.ones((len(item), int(length[item].max())), np.uint64)
-            for i, x in enumerate(item.tolist()):
-                wanted[i, : length[x]] = items.words[x]
-            score = align(passages, wanted) / (_MATCH * length[item])
-            for t, x, s in zip((at + text).tolist(), item.tolist(), score.tolist()):
-                if s >= least:
-                    own = found.setdefault(t, {})
-                    own[x] = max(s, own.get(x, 0))
-    return found
-
+        yield np.unique(np.column_stack([np.searchsorted(words.ends, position, "right"), item, begin]), axis=0)
 
-def _count_seeds(docs: DataFrame, text_col: str, seeds: np.ndarray) -> np.ndarray:
-    """How often each seed occurs in all texts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for _, words in slices(batch.column(0), _WORD_BYTES):
-                total += np.bincount(_look_up(seeds, windows(words, SEED_WORDS)[1])[1], minlength=len(seeds))
-        some = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(some), pa.array(total[some])], ["seed", "times"])
-
-    counts = (docs.select(F.lower(F.col(text_col).cast("string"))).mapInArrow(run, "seed long, times long")
-              .groupBy("seed").agg(F.sum("times").alias("times")).toArrow())
-    found = np.zeros(len(seeds), np.int64)
-    found[counts["seed"].to_numpy()] = counts["times"].to_numpy()
+def _matches(items: Items, texts: pa.Array, least: float) -> dict[int, dict[int, float]]:
+    """For texts with a copy of an item: score by item."""
+    found: dict[int, dict[int, float]] = {}
+    length = np.array([len(w) for w in items.words])
+    for at, words in slices(texts, _WORD_BYTES):
+        for tried in _candidates(items, words, length):
+            while len(tried):
+                wide = 5 * (int(length[tried[:, 1]].max()) // 2 + 1)
+                text, item, begin = tried[: max(1, _CELLS // wide)].T
+                tried = tried[len(text) :]
+                spot = begin[:, None] + np.arange(wide)
+                inside = (spot >= (words.ends - words.counts)[text][:, None]) & (spot < words.ends[text][:, None])
+                inside &= np.arange(wide) < 5 * (length[item] // 2 + 1)[:, None]
+                passages = np.where(inside, words.hashes[np.clip(spot, 0, len(words.hashes) - 1)], np.uint64(0))
+                wanted = np.ones((len(item), int(length[item].max())), np.uint64)
+                for i, x in enumerate(item.tolist()):
+                    wanted[i, : length[x]] = items.words[x]
+                able = _common(passages, wanted) / length[item] >= least
+                text, item = text[able], item[able]
+                score = align(passages[able], wanted[able]) / (_MATCH * length[item])
+                for t, x, s in zip((at + text).tolist(), item.tolist(), score.tolist()):
+                    if s >= least:
+                        own = found.setdefault(t, {})
+                        own[x] = max(s, own.get(x, 0))
     return found
 
 
@@ -146,7 +134,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, text_col:
     with ``item_id`` and ``score`` (1 for a perfect copy, at least ``least``), best first.
 
     Words are compared in lower case without punctuation. Null and empty texts hold no items; items
-    with null texts or fewer than three words are never found; repeated items count once. A
+    with null texts or fewer than three words are never found, nor are copies without three words in a
+    row unchanged; repeated items count once. A
     column of ``docs`` named ``leaks_col`` is replaced.
     """
     fields = [f for f in docs.schema if f.name != leaks_col]
@@ -163,7 +152,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, text_col:
         own = _items(wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()) if size else None
         if own is None or not len(own.seeds):
             continue
-        own = own.counted(_count_seeds(docs, text_col, own.seeds))
 
         def run(batches: Iterator[pa.RecordBatch], own: Items = own) -> Iterator[pa.RecordBatch]:
             for batch in batches:

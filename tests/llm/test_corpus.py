@@ -122,6 +122,16 @@ def test_leaks_survive_edits_and_spare_other_texts(spark):
     assert all(not r.leaks for r in leaks.find_leaks(documents(spark, texts), items.limit(0)).collect())
 
 
+@pytest.mark.parametrize("every, score", [(5, 57 / 80), (4, 51 / 80)])
+def test_leaks_with_most_seeds_broken(spark, every, score):
+    item = [f"w{i}" for i in range(40)]
+    copy = ["changed" if i % every == every - 1 else w for i, w in enumerate(item)]
+    texts = [" ".join(["before", *copy, "after"]), "w0 w1 w2 and nothing else of it"]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.leaks for r in leaks.find_leaks(documents(spark, texts), items).collect()}
+    assert [(x.item_id, x.score) for x in got[0]] == [(7, score)] and not got[1]
+
+
 def test_alignment_scores():
     row = lambda *x: np.array([x], np.uint64)
     assert leaks.align(row(9, 1, 2, 3, 4), row(1, 2, 3, 4)).tolist() == [8]
