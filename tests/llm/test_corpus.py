@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import bpe, chats, leaks, lineruns, lstm, nearcopies, nearest, pagetext, repeats, tokenfiles, toxicity
 from starmart.llm.lexicon import Lexicon, compile_lexicon
 from starmart.llm.tokens import load_tokenizer
@@ -56,6 +57,13 @@ def test_remove_repeats_of_nothing(spark):
         repeats.remove_repeats(documents(spark, ["a"]), window=1)
 
 
+def test_copies_with_blank_lines_leave_the_pipeline(spark):
+    text = "\n\n".join(f"Paragraph {i} of a text that is long enough to count." for i in range(4)) + "\n \n\t\n\u00a0\n"
+    docs = documents(spark, [text, text, text + "And a line of its own.", "\n\n", None])
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert set(got) == {0, 2, 3, 4} and got[0] == text and got[2].strip() == "And a line of its own."
+
+
 @pytest.mark.parametrize("min_chars", [3, 7])
 def test_repeated_line_runs_equal_brute_force(spark, min_chars):
     texts = random_texts(2, 50, "a bb ccc dddd éé", 14, "\n")[:-1]
