@@ -189,6 +189,23 @@ def _compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     return pa.table({k: pa.array(np.concatenate(v) if v else np.zeros(0), pa.int64()) for k, v in out.items()})
 
 
+def _block_pairs(source: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of every two blocks of a group, and the ``task`` that compares them. A task has a few
+    pairs of blocks, however large their group is."""
+    sizes = groups.groupBy("hub").agg(F.count("*").alias("size")).withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    lists = groups.groupBy("rep").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+    rows = sizes.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0  # each text once for every block
+    parts = max(64, rows // (2 * BLOCK))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                                  lambda i: F.struct(F.least(i, "block").alias("a"), F.greatest(i, "block").alias("b"))))
+    return (lists.join(texts.select("rep", "copies"), "rep")
+            .join(source.withColumnRenamed("id", "rep"), "rep")
+            .withColumn("hub", F.explode("hubs")).join(sizes.drop("size"), "hub").withColumn("block", own)
+            .withColumn("pair", pairs).select("hub", "pair.a", "pair.b", "block", "rep", "copies", "hubs", "text")
+            .withColumn("task", F.pmod(F.xxhash64("hub", "a", "b"), F.lit(parts))))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row of ``docs``: the id, ``class_id`` (the smallest id among the documents it is
     linked to, directly or through others, and its own) and ``n_links`` (how many other documents
@@ -206,18 +223,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
              .checkpoint())
     groups = _groups(_buckets(texts.select("rep", "sketch")))
-    sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    lists = groups.groupBy("rep").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-    parts = max(64, groups.count() // 1000)
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                                  lambda i: F.struct(F.least(i, "block").alias("a"), F.greatest(i, "block").alias("b"))))
-    placed = (lists.join(texts.select("rep", "copies"), "rep")
-              .join(source.withColumnRenamed("id", "rep"), "rep")
-              .withColumn("hub", F.explode("hubs")).join(sizes, "hub").withColumn("block", own)
-              .withColumn("pair", pairs).select("hub", "pair.a", "pair.b", "block", "rep", "copies", "hubs", "text")
-              .withColumn("task", F.pmod(F.xxhash64("hub", "a", "b"), F.lit(parts))))
-    links = placed.groupBy("task").applyInArrow(_compare, "rep long, links long, root long").checkpoint()
+    links = _block_pairs(source, texts, groups).groupBy("task").applyInArrow(_compare, "rep long, links long, root long").checkpoint()
     classes = components(links.where("root < rep").select(F.col("rep").alias("node"), F.col("root").alias("hub")))
     counts = links.groupBy("rep").agg(F.sum("links").alias("links"))
     result = (texts.select("h1", "h2", "rep", "copies").join(counts, "rep", "left")

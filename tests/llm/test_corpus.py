@@ -111,6 +111,15 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
     assert got == {i: (label[i], links[i]) for i in range(len(texts))}
 
 
+def test_comparing_a_large_group_keeps_tasks_small(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "BLOCK", 10)
+    ids = spark.range(2000)
+    pairs = nearcopies._block_pairs(ids.withColumn("text", F.lit("a")), ids.select(F.col("id").alias("rep"), F.lit(1).alias("copies")),
+                                    ids.select(F.col("id").alias("rep"), F.lit(0).cast("long").alias("hub")))
+    tasks = pairs.groupBy("task").count().agg(F.sum("count"), F.max("count")).first()
+    assert tasks[0] == 2000 * 200 and tasks[1] < 30 * 10
+
+
 def test_leaks_survive_edits_and_spare_other_texts(spark):
     draw = random.Random(4)
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe") for b in ("ra", "so", "ti", "vu", "xe")]
