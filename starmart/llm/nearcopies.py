@@ -5,7 +5,8 @@
 2. Chosen paths: starting from a run's root, a text follows a few sampled sketch entries to child
    buckets, from there again, and so on. Similar texts make the same choices and so meet. Buckets that
    are still large are split further. A run finds a pair at the threshold with a known chance, and
-   as many runs are made as the target recall needs.
+   as many runs are made as the target recall needs. Splitting further lowers that chance, so texts of
+   large buckets take part in more runs.
 3. Texts that meet in a bucket are compared by brute force on their whole shingle sets, so every
    reported link is exact. Large buckets are cut into blocks, and pairs of blocks are compared in
    separate tasks; links are counted there, not emitted.
@@ -70,15 +71,21 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    data.take(own)], ["id", "h1", "h2", "sketch"])
 
 
-def _runs() -> int:
-    """Runs needed for the target recall of a pair at the threshold, at the first depth.
+def _runs(depth: int) -> int:
+    """Runs after which at most half of the allowed misses haven't met at ``depth``, among pairs at the
+    threshold.
 
     A text follows 1 / SIMILARITY entries on average, and a similar one shares that share of
-    them, so a pair's common paths are a branching process with one child on average."""
-    meet = 1.0
-    for _ in range(DEPTH):
-        meet = 1 - math.exp(-meet)
-    return math.ceil(math.log(1 - RECALL) / math.log(1 - meet)) + 2
+    them, so a pair's common paths are a branching process with one child on average. All runs
+    use the same sketch, of which a pair may share less than its similarity."""
+    shared = np.arange(ENTRIES + 1)
+    pairs = np.array([math.comb(ENTRIES, k) * SIMILARITY**k * (1 - SIMILARITY) ** (ENTRIES - k) for k in shared.tolist()])
+    meet, runs = np.ones(ENTRIES + 1), 1
+    for _ in range(depth):
+        meet = 1 - np.exp(-meet * shared / (ENTRIES * SIMILARITY))
+    while pairs @ (1 - meet) ** runs > (1 - RECALL) / 2:
+        runs += 1
+    return runs
 
 
 def _follow(levels: int):
@@ -100,11 +107,16 @@ def _follow(levels: int):
     return run
 
 
+def _start(texts: DataFrame, first: int, last: int, levels: int) -> DataFrame:
+    """Each text's buckets ``levels`` below the roots of the runs from ``first`` to ``last``."""
+    roots = F.explode(F.transform(F.sequence(F.lit(first), F.lit(last)), lambda i: F.xxhash64(i)))
+    return texts.select("rep", roots.alias("path"), "sketch").mapInArrow(_follow(levels), "rep long, path long")
+
+
 def _buckets(texts: DataFrame) -> DataFrame:
     """``rep`` and ``hub`` (the smallest text) of every bucket that holds two texts or more."""
-    roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_runs())), lambda i: F.xxhash64(i)))
-    nodes = texts.select("rep", roots.alias("path"), "sketch").mapInArrow(_follow(DEPTH), "rep long, path long")
-    found = []
+    runs, found = _runs(DEPTH), []
+    nodes = _start(texts, 1, runs, DEPTH)
     for more in range(ROUNDS + 1):
         nodes = nodes.distinct()
         sizes = nodes.groupBy("path").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where("size > 1")
@@ -113,8 +125,13 @@ def _buckets(texts: DataFrame) -> DataFrame:
             found.append(placed.select("rep", "hub"))
             break
         found.append(placed.where(F.col("size") <= BUCKET).select("rep", "hub"))
-        nodes = (placed.where(F.col("size") > BUCKET).join(texts, "rep").select("rep", "path", "sketch")
-                 .mapInArrow(_follow(DEEPER), "rep long, path long"))
+        large = placed.where(F.col("size") > BUCKET).select("rep", "path").checkpoint()
+        if large.isEmpty():
+            break
+        nodes = large.join(texts, "rep").select("rep", "path", "sketch").mapInArrow(_follow(DEEPER), "rep long, path long")
+        if not more:
+            nodes = nodes.union(_start(texts.join(large, "rep", "left_semi"), runs + 1, _runs(DEPTH + ROUNDS * DEEPER),
+                                       DEPTH + DEEPER))
     out = found[0]
     for other in found[1:]:
         out = out.union(other)

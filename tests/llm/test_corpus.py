@@ -111,6 +111,17 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
     assert got == {i: (label[i], links[i]) for i in range(len(texts))}
 
 
+def test_pairs_in_large_buckets_meet(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "BUCKET", 1)  # every bucket is split as far as it goes
+    draw, n = np.random.default_rng(8), 4000
+    one, other = draw.integers(0, 2**32, (2, n, nearcopies.ENTRIES), np.uint32)
+    two = np.where(draw.random(one.shape) < nearcopies.SIMILARITY, one, other)
+    rows = [(2 * i + k, bytearray(x.astype("<u4").tobytes())) for i, pair in enumerate(zip(one, two)) for k, x in enumerate(pair)]
+    texts = spark.createDataFrame(rows, "rep long, sketch binary")
+    met = nearcopies._buckets(texts).where("rep % 2 = 1 and hub = rep - 1").select("rep").distinct().count()
+    assert met >= nearcopies.RECALL * n
+
+
 def test_comparing_a_large_group_keeps_tasks_small(spark, monkeypatch):
     monkeypatch.setattr(nearcopies, "BLOCK", 10)
     ids = spark.range(2000)
