@@ -8,9 +8,15 @@ from typing import NamedTuple
 
 # Elements that don't end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd label mark q rp rt
-    ruby s samp small span strike strong sub sup time tt u var wbr img""".split())
-# Elements without text of a page, and those that have no end tag.
-HIDDEN = frozenset("head script style template noscript iframe object svg math select textarea button title".split())
+    ruby s samp small span strike strong sub sup time tt u var wbr img
+    math maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot
+    mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr munder munderover none semantics
+    annotation annotation-xml""".split())
+SPACE = frozenset("br mspace mtd".split())  # these part the words around them
+# Elements without text of a page (annotations repeat a formula in another notation, unseen), and those
+# that have no end tag.
+HIDDEN = frozenset("""head script style template noscript iframe object svg select textarea button title annotation
+    annotation-xml""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag is often left out; they enclose no others of their kind.
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
@@ -45,7 +51,7 @@ class _Reader(HTMLParser):
             self._hidden = 0  # a head may lack its end tag
         if tag in HIDDEN:
             self._hidden += 1
-        if tag == "br":
+        if tag in SPACE:
             self._text.append(" ")
         if tag == "a":
             self._links += 1

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import bpe, chats, leaks, lineruns, lstm, nearcopies, nearest, pagetext, repeats, tokenfiles, toxicity
+from starmart.llm import blocks, bpe, chats, leaks, lineruns, lstm, nearcopies, nearest, pagetext, repeats, tokenfiles, toxicity
 from starmart.llm.lexicon import Lexicon, compile_lexicon
 from starmart.llm.tokens import load_tokenizer
 
@@ -265,6 +265,12 @@ def test_lstm_gradients():
         labeller.weights[name] = weights
 
 
+def test_formulas_stay_in_their_sentence():
+    page = ("<p>So <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
+            "<annotation encoding='application/x-tex'>E=mc^2</annotation></semantics></math> holds.</p><p>Next.</p>")
+    assert [b.text for b in blocks.read_blocks(page)] == ["So E=mc2 holds.", "Next."]
+
+
 def test_main_text_of_other_layouts(spark):
     # Made-up pages: the sample says article and nav, the page to read has other names.
     shell = ("<html><head><title>x</title></head><body><nav><a href=/>Home</a></nav><article><h1>Title {0}</h1><p>First part of story"
