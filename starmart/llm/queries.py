@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from starmart.llm.pagetext import fit_labeller, main_text
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
 from starmart.llm.toxicity import fit_grader, grade_texts
+from starmart.llm.whitening import fit_whitening, moments, usable_vectors, whiten
 from starmart.session import new_work_dir
 
 
@@ -93,3 +95,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return main_text(pages, fit_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every usable embedding's whitened components, one row each, with the vector's exact squared
+    deviation from the mean and how far the components are from being uncorrelated with unit variance.
+
+    Entries are first turned into the integers floor(64 * x) + 1,000,000. A deviation beyond 64 bits is null.
+    """
+    usable = usable_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    rows = usable.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000).alias("x"))
+    fitted = fit_whitening(rows, "x", components)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    n, sums = fitted.moments.count, F.array(*(F.lit(s) for s in fitted.moments.sums))
+    far = F.zip_with("x", sums, lambda x, s: (n * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(far, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    whitened = whiten(rows, fitted, "x")
+    error = np.abs(moments(whitened, "whitened").covariance - np.eye(len(fitted.variances))).max(initial=0)
+    explained = F.array(*(F.lit(float(e)) for e in fitted.explained))
+    return whitened.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error"))

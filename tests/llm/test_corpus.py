@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import blocks, bpe, chats, leaks, lineruns, lstm, nearcopies, nearest, pagetext, repeats, tokenfiles, toxicity
+from starmart.llm import blocks, bpe, chats, eigen, leaks, lineruns, lstm, nearcopies, nearest, pagetext, repeats, tokenfiles, toxicity, whitening
 from starmart.llm.lexicon import Lexicon, compile_lexicon
 from starmart.llm.tokens import load_tokenizer
 
@@ -284,3 +284,39 @@ def test_main_text_of_other_layouts(spark):
     got = {r.page_id: r.text for r in pagetext.main_text(table, labeller).collect()}
     assert got == {1: "A & B\n\nSome text goes on.", 2: "", 3: "",
                    4: "Title 4\n\nFirst part of story 4 is here.\n\nAnd the second one."}
+
+
+@pytest.mark.parametrize("values", [np.linspace(1, 40, 40), np.repeat([5, 5 + 1e-9, 5 + 3e-8, 1], 10),
+                                    np.repeat([3.0, 0.0], 20), np.geomspace(1e-9, 1, 40), np.zeros(40)])
+def test_eigenvectors_of_close_and_equal_eigenvalues(values):
+    turn = np.linalg.qr(np.random.default_rng(1).normal(size=(40, 40)))[0]
+    matrix = (turn * values) @ turn.T
+    matrix = (matrix + matrix.T) / 2
+    found, vectors = eigen.eigenvectors(matrix)
+    exact = vectors.astype(np.longdouble)
+    assert np.allclose(found, np.sort(values)[::-1], rtol=0, atol=1e-13 * max(1, values.max()))
+    assert np.abs(matrix @ exact - exact * found).max() <= 1e-14 * max(1, values.max())
+    assert np.abs(exact.T @ exact - np.eye(40)).max() < 3e-15
+
+
+def test_whitening_of_odd_vectors(spark):
+    draw = np.random.default_rng(2)
+    good = np.round(draw.normal(size=(60, 5)) @ draw.normal(size=(5, 5)) * 50).astype(int) + 10**9
+    good[:, 4] = 7  # a dimension that doesn't vary
+    rows = [(i, [float(x) for x in v], None) for i, v in enumerate([*good, good[0]])]
+    rows += [(90, None, None), (91, [1.0, None, 0.0, 0.0, 0.0], None), (92, [float("nan")] * 5, None), (93, [], None),
+             (94, [1.0, 2.0], None), (95, [float("-inf")] * 5, None), (None, [float(x) for x in good[1]], None)]
+    table = spark.createDataFrame(rows, "id long, v array<double>, whitened string")
+    for kind in ("double", "long"):
+        usable = whitening.usable_vectors(table, "v").withColumn("v", F.col("v").cast(f"array<{kind}>"))
+        fitted = whitening.fit_whitening(usable, "v")
+        got = whitening.whiten(usable, fitted, "v").toPandas()
+        assert sorted(got.id.fillna(-1)) == [-1, *range(61)] and fitted.moments.count == 62
+        parts = np.array(got.whitened.tolist())
+        assert parts.shape == (62, 4)
+        assert np.abs(parts.T @ parts / 62 - np.eye(4)).max() < 1e-10 and np.abs(parts.mean(axis=0)).max() < 1e-10
+        centred = np.array(got.v.tolist(), float) - np.mean(got.v.tolist(), axis=0)
+        values = np.linalg.eigvalsh(centred.T @ centred / 62)[::-1]
+        assert np.allclose(fitted.explained, values[:4] / values.sum(), rtol=1e-9)
+    assert whitening.fit_whitening(table.limit(0), "v") is None
+    assert whitening.usable_vectors(table.limit(0), "v").count() == 0
