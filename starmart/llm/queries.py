@@ -15,6 +15,7 @@ from starmart.llm.lineruns import remove_repeated_lines
 from starmart.llm.nearcopies import near_copies
 from starmart.llm.nearest import nearest_vectors
 from starmart.llm.pagetext import fit_labeller, main_text
+from starmart.llm.phrases import collocations, phrase_counts
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.tokenfiles import read_ids, write_ids
 from starmart.llm.toxicity import fit_grader, grade_texts
@@ -112,9 +113,14 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
     n, sums = fitted.moments.count, F.array(*(F.lit(s) for s in fitted.moments.sums))
     far = F.zip_with("x", sums, lambda x, s: (n * x - s).cast("decimal(19,0)"))
     deviation = F.aggregate(far, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
-    whitened = whiten(rows, fitted, "x")
+    whitened = whiten(rows.withColumn("deviation", deviation.try_cast("long")), fitted, "x")
     error = np.abs(moments(whitened, "whitened").covariance - np.eye(len(fitted.variances))).max(initial=0)
     explained = F.array(*(F.lit(float(e)) for e in fitted.explained))
-    return whitened.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error"))
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(phrase_counts(table(spark, folder, "documents"), least=30), top=2000)

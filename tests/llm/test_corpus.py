@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import blocks, bpe, chats, eigen, leaks, lineruns, lstm, nearcopies, nearest, pagetext, repeats, tokenfiles, toxicity, whitening
+from starmart.llm import (blocks, bpe, chats, eigen, leaks, lineruns, lstm, nearcopies, nearest, pagetext, phrases, phrasetrie, repeats,
+                          tokenfiles, toxicity, whitening)
 from starmart.llm.lexicon import Lexicon, compile_lexicon
 from starmart.llm.tokens import load_tokenizer
 
@@ -320,3 +322,57 @@ def test_whitening_of_odd_vectors(spark):
         assert np.allclose(fitted.explained, values[:4] / values.sum(), rtol=1e-9)
     assert whitening.fit_whitening(table.limit(0), "v") is None
     assert whitening.usable_vectors(table.limit(0), "v").count() == 0
+
+
+def brute_collocations(rows, least, top):
+    counts, result = defaultdict(lambda: defaultdict(int)), set()
+    for text, lang in rows:
+        own = counts["und" if lang is None else lang]
+        for piece in re.split("[.,;:!?\n-\r]", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")):
+            words = re.findall("[^ \t]+", piece)
+            own[()] += len(words)
+            for n in range(1, 5):
+                for i in range(len(words) - n + 1):
+                    own[tuple(words[i : i + n])] += 1
+    for lang, own in counts.items():
+        likely, ranked = {p: a for p, a in own.items() if len(p) > 1 and a >= least}, []
+        for p, a in likely.items():
+            score, _, left, right = min((2_000_000 * a // (own[p[:k]] + own[p[k:]]), k, own[p[:k]], own[p[k:]]) for k in range(1, len(p)))
+            inside = [b for q, b in likely.items() if len(q) > len(p) and any(q[i : i + len(p)] == p for i in range(len(q)))]
+            if not any(100 * b >= 80 * a for b in inside):
+                ranked.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(ranked)[:top], 1):
+            result.add((lang, rank, phrase.decode(), -a, left, right, own[()], -score))
+    return result
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_collocations_equal_brute_force(spark, monkeypatch, small):
+    if small:  # many merging tasks, hot words and a filter that rules out little
+        monkeypatch.setattr(phrases, "TASK_KEYS", 40)
+        monkeypatch.setattr(phrases, "FILTER_BITS", 1 << 15)
+    draw, rows = random.Random(5), []
+    stock = ["New York", "a", "the", "of the", "The  quick\tbrown fox", "Élan vital.", "in spite of", "x,", "é;", "b\n", "c\r\n", "l m"]
+    for _ in range(150):
+        text = " ".join(draw.choice(stock[: draw.choice([4, 12])]) for _ in range(draw.randint(0, 60)))
+        rows.append((text, draw.choice(["en", "en", "fr", None, "und", ""]), 1))
+    rows += [(None, "en", 1), ("", "xx", 1), (" ,\n", None, 1), rows[0], ("go on " * 5000, "de", 1), ("w" * 3_000_000 + " end", "de", 1)]
+    docs = spark.createDataFrame(rows, "text string, lang string, phrase long").repartition(5)
+    for top in (5, 1000):
+        got = phrases.collocations(phrases.phrase_counts(docs, least=6), top)
+        assert {tuple(r) for r in got.collect()} == brute_collocations([r[:2] for r in rows], 6, top)
+    assert phrases.collocations(phrases.phrase_counts(docs.limit(0))).count() == 0
+
+
+def test_phrase_trie_bursts_and_spills(monkeypatch):
+    monkeypatch.setattr(phrasetrie, "BURST_KEYS", 50)
+    monkeypatch.setattr(phrasetrie, "MOST_KEYS", 900)
+    draw, trie, runs, counts = np.random.default_rng(4), phrasetrie.PhraseTrie(), [], Counter()
+    for i in range(30):
+        keys = draw.integers(0, 2**64, 200, dtype=np.uint64) if i % 2 else draw.integers(0, 300, 200).astype(np.uint64)
+        counts.update(keys.tolist())
+        runs += trie.add(keys)
+    spilled = len(runs)
+    runs += trie.rest()
+    assert spilled and all((np.diff(keys) > 0).all() for keys, _ in runs if len(keys) > 1)
+    assert dict(zip(*(x.tolist() for x in phrasetrie.merge(runs)))) == counts and not list(trie.rest())
