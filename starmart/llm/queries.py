@@ -14,6 +14,7 @@ from starmart.llm.leaks import find_leaks
 from starmart.llm.lineruns import remove_repeated_lines
 from starmart.llm.nearcopies import near_copies
 from starmart.llm.nearest import nearest_vectors
+from starmart.llm.ngrams import score_texts
 from starmart.llm.pagetext import fit_labeller, main_text
 from starmart.llm.phrases import collocations, phrase_counts
 from starmart.llm.repeats import remove_repeats
@@ -124,3 +125,12 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
 def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of two to four words in each language."""
     return collocations(phrase_counts(table(spark, folder, "documents"), least=30), top=2000)
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model of the six in seven documents whose id's
+    checksum, modulo 7, isn't 2."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored, corpus = score_texts(table(spark, folder, "documents"), train=~held_out)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import (blocks, bpe, chats, eigen, leaks, lineruns, lstm, nearcopies, nearest, pagetext, phrases, phrasetrie, repeats,
-                          tokenfiles, toxicity, whitening)
+from starmart.llm import (blocks, bpe, chats, eigen, eliasfano, leaks, lineruns, lstm, nearcopies, nearest, ngrams, pagetext, phrases,
+                          phrasetrie, repeats, tokenfiles, toxicity, whitening)
 from starmart.llm.lexicon import Lexicon, compile_lexicon
 from starmart.llm.tokens import load_tokenizer
 
@@ -376,3 +376,47 @@ def test_phrase_trie_bursts_and_spills(monkeypatch):
     runs += trie.rest()
     assert spilled and all((np.diff(keys) > 0).all() for keys, _ in runs if len(keys) > 1)
     assert dict(zip(*(x.tolist() for x in phrasetrie.merge(runs)))) == counts and not list(trie.rest())
+
+
+@pytest.mark.parametrize("count, top", [(0, 5), (1, 1), (1, 10**9), (5, 6), (900, 3000), (900, 10**12)])
+def test_rising_integers_are_found(count, top):
+    draw = np.random.default_rng(6)
+    values = np.unique(draw.integers(0, top, count))
+    asked = np.concatenate([values, values + 1, draw.integers(0, 2 * top, 500)])
+    place = {v: i for i, v in enumerate(values.tolist())}
+    assert eliasfano.RisingIntegers(values).find(asked).tolist() == [place.get(v, -1) for v in asked.tolist()]
+
+
+def test_text_scores_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", 3000)
+    monkeypatch.setattr(ngrams, "TASK_KEYS", 100)
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice("The of and cat dog Élan x".split() + [f"w{draw.randint(0, 99)}"]) for _ in range(draw.randint(0, 60)))
+             for _ in range(150)]
+    texts += [None, "", " \n", texts[0], "go\ton " * 4000, "once"]
+    rows = [(i if i != 7 else None, t, None if i == 9 else i % 3 > 0, 1.5) for i, t in enumerate(texts)]
+    tokens = [[*re.findall("[^ \t-\r]+", (t or "").replace("T", "t")), "</s>"] for t in texts]
+    counts = Counter(tuple(x[i : i + n]) for x, r in zip(tokens, rows) if r[2] for n in (1, 2, 3) for i in range(len(x) - n + 1))
+    total = sum(c for g, c in counts.items() if len(g) == 1)
+    types = sum(len(g) == 1 for g in counts)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / (total + types + 1)
+        weight = (30.0, 3.0)[len(gram) - 2]
+        return (counts[gram] + weight * chance(gram[1:])) / (counts[gram[:-1]] + weight)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, score double")
+    scored, corpus = ngrams.score_texts(docs, F.col("learn"), prior=(30.0, 3.0))
+    assert corpus == (total, types)
+    got = {r.doc_id: r for r in scored.collect()}
+    assert len(got) == len(rows)
+    for x, (i, _, learn, _) in zip(tokens, rows):
+        r, n = got[i], len(x)
+        assert (r.train, r.n_tokens, r.n_known) == (bool(learn), n, sum(counts[w,] > 0 for w in x))
+        assert r.base_score == pytest.approx(sum(np.log10(chance((w,))) for w in x), rel=1e-12)
+        assert r.score == pytest.approx(sum(np.log10(chance(tuple(x[max(0, k - 2) : k + 1]))) for k in range(n)), abs=n / 4000 + 1e-9)
+    nothing, corpus = ngrams.score_texts(docs.limit(0), F.col("learn"))
+    assert nothing.count() == 0 and corpus == (0, 0)
+    alone, corpus = ngrams.score_texts(docs, F.lit(False))
+    assert corpus == (0, 0) and {r.score for r in alone.collect()} == {0.0}
