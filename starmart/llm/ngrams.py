@@ -85,11 +85,22 @@ def _grams(tokens: np.ndarray, owner: np.ndarray) -> list[_Grams]:
 
 
 def _dealt(keys: np.ndarray, tasks: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-    """An order of ``keys`` by the task that counts them, and each task's stretch of it."""
-    task = ((keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(task.astype(np.uint16) if tasks < 1 << 16 else task, kind="stable")
-    edges = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
-    return order, [(int(task[order[a]]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])]
+    """An order of ``keys`` by the task that counts them and their lower halves, and each task's stretch of it."""
+    task = (keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
+    order = np.argsort(task << np.uint64(32) | keys & np.uint64(0xFFFFFFFF))
+    task = task[order].astype(np.int64)
+    edges = np.flatnonzero(np.diff(task, prepend=-1, append=-1))
+    return order, [(int(task[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all their second ones, and so on. Small numbers then
+    compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _in_order(texts: pa.Table) -> pa.Table:
@@ -105,8 +116,9 @@ def _ask(tasks: int):
             own = grams.of_token[learned & (grams.of_token >= 0)]
             times = np.bincount(own, minlength=len(grams.keys)).astype(np.uint32)
             order, parts = _dealt(grams.keys, tasks)
-            keys, times = grams.keys[order] if n == 1 else grams.keys[order].astype(np.uint32), times[order]
-            rows += [(n, task, key[0].as_py(), keys[s].tobytes(), times[s].tobytes()) for task, s in parts]
+            keys, times = grams.keys[order], times[order]
+            spell = np.ndarray.tobytes if n == 1 else lambda x: _pack(np.diff(x.astype(np.uint32), prepend=np.uint32(0)))
+            rows += [(n, task, key[0].as_py(), spell(keys[s]), _pack(times[s])) for task, s in parts]
         return _rows(rows, pa.schema([("length", pa.int32()), ("task", pa.int64()), ("batch", pa.int64()),
                                       ("keys", pa.binary()), ("times", pa.binary())]))
 
@@ -123,14 +135,14 @@ def _count(key: tuple[pa.Scalar, ...], asks: pa.Table) -> pa.Table:
 
     Words are told apart by 64 bits. Of longer n-grams 32 bits are sent, besides those that chose the task.
     """
-    kind = np.uint64 if key[0].as_py() == 1 else np.uint32
-    keys = [np.frombuffer(x, kind) for x in asks["keys"].to_pylist()]
-    times = np.concatenate([np.frombuffer(x, np.uint32) for x in asks["times"].to_pylist()])
+    read = (lambda x: np.frombuffer(x, np.uint64)) if key[0].as_py() == 1 else lambda x: np.cumsum(_unpack(x), dtype=np.uint32)
+    keys = [read(x) for x in asks["keys"].to_pylist()]
+    times = np.concatenate([_unpack(x) for x in asks["times"].to_pylist()])
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(which, times).astype(np.uint64).clip(max=2**32 - 1).astype(np.uint32)[which]
     parts = np.split(sums, np.cumsum([len(x) for x in keys])[:-1])
     return pa.table({"length": asks["length"], "task": asks["task"], "batch": asks["batch"],
-                     "counts": pa.array([x.tobytes() for x in parts], pa.binary())})
+                     "counts": pa.array([_pack(x) for x in parts], pa.binary())})
 
 
 class _Level:
@@ -160,7 +172,7 @@ def _score(tasks: int, corpus: Corpus, prior: tuple[float, float]):
             order, parts = _dealt(grams.keys, tasks)
             own = np.zeros(len(grams.keys))
             for task, s in parts:
-                own[order[s]] = np.frombuffer(replies[n, task], np.uint32)
+                own[order[s]] = _unpack(replies[n, task])
             counts.append(own)
         words = levels[0]
         chance = (counts[0] + 1) / (corpus.tokens + corpus.types + 1)
