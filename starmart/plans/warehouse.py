@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.operators import quality
 from starmart.operators.load_rules import check_rows, to_declared
 from starmart.operators.wide import sales_wide
-from starmart.plans.publish import current_version, new_version_id, publish, read_current, version_path
-from starmart.schema import STAR, WIDE_NAMES, wide_schema
+from starmart.plans.publish import current_version, new_version_id, publish, read_current, read_published, version_path
+from starmart.schema import STAR, WIDE_NAMES, TableSpec, wide_schema
 from starmart.session import new_work_dir
 from starmart.sources.star import Star, read_star
 
@@ -95,13 +95,13 @@ def load_star_job(spark: SparkSession, star_dir: str) -> DataFrame:
                      new_work_dir(spark, "load_star"))
 
 
-def read_loaded_star(spark: SparkSession, target_root: str) -> Star:
-    """The star that a load published last under ``target_root``, in the column types that the
-    wide table and the reports use."""
-    version = current_version(spark, target_root)
+def read_loaded_star(spark: SparkSession, target_root: str, version: str | None = None) -> Star:
+    """The star that a load published under ``target_root`` (last, unless ``version`` names another),
+    in the column types that the wide table and the reports use."""
+    version = version or current_version(spark, target_root)
     if version is None:
         raise FileNotFoundError(f"no star loaded under {target_root}")
-    tables = {s.name: spark.read.parquet(version_path(target_root, version, s.name))
+    tables = {s.name: read_published(spark, target_root, s.name, version, s.declared_schema())
               .select(*[F.col(c.name).cast(c.raw).alias(c.name) for c in s.columns]) for s in STAR}
     return Star(sales=tables["fact_sales"], customers=tables["dim_customer"], products=tables["dim_product"],
                 sellers=tables["dim_seller"], dates=tables["dim_date"])
@@ -109,11 +109,34 @@ def read_loaded_star(spark: SparkSession, target_root: str) -> Star:
 
 # --- row-level load with quarantine ---------------------------------------------------
 
+QUARANTINE = "table_name string, raw_row string, rule string"
+OUTCOMES = "outcome string, rows bigint, total_revenue double, total_profit double"
+
+
+def quarantine_rows(failed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of ``spec`` with their ``failed_rule`` as the quarantine table keeps them."""
+    return failed.select(F.lit(spec.name).alias("table_name"),
+                         F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false"}).alias("raw_row"),
+                         F.col("failed_rule").alias("rule"))
+
+
+def sales_outcomes(checked: DataFrame) -> DataFrame:
+    """What became of the raw sales: rows, revenue and profit by outcome. ``checked`` has one row for
+    equal sales, their number in ``_copies`` and the ``failed_rule``, if any. Copies beyond the first
+    are repeats; the first is loaded or fails its rule."""
+    parts = F.array(F.struct(F.lit("repeat").alias("outcome"), (F.col("_copies") - 1).alias("n")),
+                    F.struct(F.coalesce("failed_rule", F.lit("loaded")).alias("outcome"), F.lit(1).cast("bigint").alias("n")))
+    total = lambda amount: F.coalesce(F.sum(F.col(amount) * F.col("n")), F.lit(0.0))
+    return (checked.select("revenue", "profit", F.inline(parts)).where(F.col("n") > 0).groupBy("outcome")
+            .agg(F.sum("n").alias("rows"), total("revenue").alias("total_revenue"), total("profit").alias("total_profit")))
+
+
 def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
     """Publish rows that pass the load rules and quarantine the others with their first
     failing rule. Exact repeats are kept once; dimensions are checked before the fact,
     whose keys must exist among the accepted dimension rows. Everything is published
-    as one version, after all five tables are checked.
+    as one version, after all five tables are checked: the star, ``quarantine`` and
+    ``sales_outcomes``.
 
     Each table's rules are evaluated once: the checked rows are staged (partitioned by
     outcome, accepted or quarantined) with their number of copies, and the row counts, the
@@ -136,11 +159,8 @@ def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> Da
             accepted_keys[spec.name] = staged[spec.name].where(F.col("outcome") == "accepted").select(spec.key)
     outputs = {s.name: to_declared(staged[s.name].where(F.col("outcome") == "accepted"), s) for s in STAR}
     outputs["quarantine"] = reduce(DataFrame.unionByName, [
-        staged[spec.name].where(F.col("outcome") == "quarantined").select(
-            F.lit(spec.name).alias("table_name"),
-            F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false"}).alias("raw_row"),
-            F.col("failed_rule").alias("rule"))
-        for spec in STAR])
+        quarantine_rows(staged[spec.name].where(F.col("outcome") == "quarantined"), spec) for spec in STAR])
+    outputs["sales_outcomes"] = sales_outcomes(staged["fact_sales"]).coalesce(1)
     publish(outputs, target_root)
     good = F.col("outcome") == "accepted"
     counted = {r["table_name"]: r for r in reduce(DataFrame.unionByName, [
@@ -159,6 +179,13 @@ def load_star_with_quarantine_job(spark: SparkSession, star_dir: str) -> DataFra
                                      new_work_dir(spark, "load_star_with_quarantine"))
 
 
+def loaded_star_wide_job(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The wide table of the star as loaded: accepted rows only, read from the published tables."""
+    root = new_work_dir(spark, "loaded_star_wide")
+    load_star_with_quarantine(_star_tables(read_star(spark, star_dir, spread_sales=True)), root)
+    return sales_wide(read_loaded_star(spark, root))
+
+
 # --- full refresh -------------------------------------------------------------------------
 
 def full_refresh(source: DataFrame, target_root: str, table: str,
