@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import analytics, kpis, pricing, quality
+from starmart.operators import analytics, cube, kpis, labels, outliers, planning, pricing, quality
 from starmart.operators.wide import sales_wide as _flatten
+from starmart.plans.publish import publish, read_current
+from starmart.session import new_work_dir
 from starmart.sources.star import read_star
 
 
@@ -165,6 +167,38 @@ def approx_top_products(spark: SparkSession, star_dir: str) -> DataFrame:
     return analytics.approx_top_products(wide_table(spark, star_dir))
 
 
+# --- planning -----------------------------------------------------------------------------
+
+def outlier_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    return outliers.outlier_sales(read_star(spark, star_dir).sales)
+
+
+def category_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
+    star = read_star(spark, star_dir)
+    return planning.category_forecast(_flatten(star), star.sales, star.dates)
+
+
+def revenue_change_drivers(spark: SparkSession, star_dir: str) -> DataFrame:
+    star = read_star(spark, star_dir)
+    return planning.revenue_change_drivers(_flatten(star), star.sales)
+
+
+def dashboard_cube(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Store the cube of the star's wide table and read it back."""
+    root = new_work_dir(spark, "dashboard_cube")
+    publish({"dashboard_cube": cube.dashboard_cube(wide_table(spark, star_dir))}, root)
+    return read_current(spark, root, "dashboard_cube")
+
+
+def standard_labels(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Store the dimensions with standard spellings, and report the sales of each."""
+    root, tables = new_work_dir(spark, "standard_labels"), _tables(spark, star_dir)
+    publish({"spellings": labels.spellings(tables)}, root)
+    standard = read_current(spark, root, "spellings")
+    publish(labels.standard_dimensions(tables, standard), root)
+    return labels.sales_by_label(wide_table(spark, star_dir), standard)
+
+
 # --- pricing rules ------------------------------------------------------------------------
 
 def price_lines(spark: SparkSession, star_dir: str) -> DataFrame:
