@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,14 @@ def run_stamp(now: _dt.datetime | None = None) -> str:
     return (now or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%d_%H%M")
 
 
+def free_name(columns: Iterable[str], name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/starmart/{job}/{run_stamp()}-{uuid.uuid4().hex[:12]}"
