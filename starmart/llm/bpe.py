@@ -51,7 +51,7 @@ def frequent_words(docs: DataFrame, text_col: str, n: int) -> list[str]:
 
     counted = (docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, times long")
                .groupBy("word").agg(F.sum("times").alias("times")))
-    return [r.word for r in counted.orderBy(F.desc("times"), "word").limit(n).select("word").collect()]
+    return counted.orderBy(F.desc("times"), "word").limit(n).select("word").toArrow()["word"].to_pylist()
 
 
 def _ship_lexicon(docs: DataFrame, text_col: str, tokenizer: Tokenizer, n: int) -> str:
@@ -104,15 +104,19 @@ def _encoder(model: str, lexicon: str) -> TextEncoder:
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
-           lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+           lexicon_words: int = LEXICON_WORDS, decoded_col: str | None = None) -> DataFrame:
     """The token ids of every text: the id column, ``n_tokens`` and ``ids`` (binary,
     little-endian unsigned 32-bit integers), one row per row of ``docs``.
 
     ``model`` is the path, on every machine, of a byte-level BPE ``tokenizer.json`` that has no
     normalizer. Special tokens are recognised in texts but none is added. A null or empty text
-    has no ids. Other columns are ignored.
+    has no ids. Other columns are ignored. With ``decoded_col``, that column has the text that the ids
+    decode to (see ``decode``); doing both at once takes fewer Python workers than one after the other.
     """
-    lexicon = _ship_lexicon(docs, text_col, load_tokenizer(model), lexicon_words)
+    tokenizer = load_tokenizer(model)
+    lexicon = _ship_lexicon(docs, text_col, tokenizer, lexicon_words)
+    table = _token_bytes(tokenizer) if decoded_col else []
+    names = [id_col, "n_tokens", "ids", *([decoded_col] if decoded_col else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model, lexicon)
@@ -120,12 +124,14 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = list(encoder(part.column(1).to_pylist()))
-                yield pa.record_batch([part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                       pa.array(ids, pa.binary())], [id_col, "n_tokens", "ids"])
+                columns = [part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+                if decoded_col:
+                    columns.append(pa.array([_text_of(x, table) for x in ids], pa.string()))
+                yield pa.record_batch(columns, names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
-            .mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, ids binary"))
+            .mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, ids binary" + (f", `{decoded_col}` string" if decoded_col else "")))
 
 
 def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
@@ -139,6 +145,10 @@ def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return table
 
 
+def _text_of(ids: bytes, table: list[bytes]) -> str:
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def decode(encoded: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """``encoded`` with the text of ``ids_col`` in ``text_col``; a null gives an empty text.
     Special tokens are kept."""
@@ -146,14 +156,11 @@ def decode(encoded: DataFrame, model: str, ids_col: str = "ids", text_col: str =
     names = [f.name for f in fields]
     table = _token_bytes(load_tokenizer(model))
 
-    def text_of(ids: bytes) -> str:
-        return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [text_of(x or b"") for x in part.column(ids_col).to_pylist()]
+                texts = [_text_of(x or b"", table) for x in part.column(ids_col).to_pylist()]
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*names, text_col])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), f"`{text_col}` string"])

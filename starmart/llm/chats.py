@@ -44,8 +44,8 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: s
 
 
 def render_turn(turn):
-    """``<|im_start|>role``, the text and ``<|im_end|>``. Markers inside a text are broken up, so
-    that it can't pose as another turn."""
-    plain = lambda c, default: F.regexp_replace(F.coalesce(c, F.lit(default)), r"<\|", "< |")
+    """``<|im_start|>role``, the text and ``<|im_end|>``. These two markers are broken up inside a text,
+    so that it can't pose as another turn."""
+    plain = lambda c, default: F.regexp_replace(F.coalesce(c, F.lit(default)), r"<\|(?=im_(start|end)\|>)", "< |")
     return F.concat(F.lit("<|im_start|>"), plain(turn["role"], "user"), F.lit("\n"), plain(turn["text"], ""),
                     F.lit("<|im_end|>\n"))

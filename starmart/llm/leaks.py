@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import LETTERS, Words, slices, windows
+from starmart.session import free_name
 
 ITEM_BYTES = 16 << 20
 SEED_WORDS = 3
@@ -162,5 +163,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, text_col:
                 yield pa.record_batch([*batch.columns[:-2], pa.array(leaks, batch.schema.field(leaks_col).type)],
                                       [*names, leaks_col])
 
-        out = out.withColumn("_lower", F.lower(F.col(text_col).cast("string"))).mapInArrow(run, schema)
+        out = out.withColumn(free_name(out.columns, "lower"), F.lower(F.col(text_col).cast("string"))).mapInArrow(run, schema)
     return out

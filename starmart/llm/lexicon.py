@@ -8,53 +8,49 @@ together, a letter at a time.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 
 def compile_lexicon(words: dict[bytes, list[int]], path: str) -> None:
     """Write the lexicon of ``words`` (each not empty) and their token ids to ``path``."""
-    register: dict[tuple, int] = {}
-    states: list[tuple[bool, list[tuple[int, int]]]] = []  # final, edges (byte, state)
-
-    def settle(node: list) -> int:
-        """The number of a finished state; states with equal futures are one."""
-        key = (node[0], tuple(node[1]))
-        if key not in register:
-            register[key] = len(states)
-            states.append((node[0], node[1]))
-        return register[key]
+    # A finished state is a tuple: whether a word ends there, then for each letter that follows the
+    # letter's state and, in the last 8 bits, the letter. States with equal futures are one.
+    register: dict[tuple[int, ...], int] = {}
 
     def close(depth: int) -> None:
-        while len(path_nodes) > depth + 1:
-            node = path_nodes.pop()
-            path_nodes[-1][1].append((letters.pop(), settle(node)))
+        while len(open_states) > depth + 1:
+            done = tuple(open_states.pop())
+            open_states[-1].append(register.setdefault(done, len(register)) << 8 | letters.pop())
 
-    path_nodes, letters, last = [[False, []]], [], b""
+    open_states, letters, last = [[0]], [], b""
     ordered = sorted(words)
     for word in ordered:
         shared = next((i for i, (a, b) in enumerate(zip(word, last)) if a != b), min(len(word), len(last)))
         close(shared)
         for letter in word[shared:]:
             letters.append(letter)
-            path_nodes.append([False, []])
-        path_nodes[-1][0] = True
+            open_states.append([0])
+        open_states[-1][0] = 1
         last = word
     close(0)
-    root = settle(path_nodes[0])
+    root = register.setdefault(tuple(open_states[0]), len(register))
 
-    accepted = np.zeros(len(states), np.int64)  # words that end at or after each state
-    keys, targets, numbers = [], [], []
-    for state, (final, edges) in enumerate(states):  # targets come before the states that use them
-        before = int(final)
-        for letter, target in edges:
-            keys.append(state << 8 | letter)
-            targets.append(target)
+    accepted = np.zeros(len(register), np.int64)  # words that end at or after each state
+    keys, targets, numbers = array("q"), array("q"), array("q")
+    for state, (final, *edges) in enumerate(register):  # targets come before the states that use them
+        before = final
+        for edge in edges:
+            keys.append(state << 8 | edge & 255)
+            targets.append(edge >> 8)
             numbers.append(before)
-            before += int(accepted[target])
+            before += int(accepted[edge >> 8])
         accepted[state] = before
+    finals = np.fromiter((state[0] for state in register), np.int64, len(register))
     ids = [words[word] for word in ordered]
     parts = [np.array(keys, np.int64), np.array(targets, np.int64), np.array(numbers, np.int64),
-             np.array([final for final, _ in states], np.int64),
+             finals,
              np.cumsum([0, *map(len, ids)]).astype(np.int64), np.array([i for x in ids for i in x], np.int64)]
     with open(path, "wb") as out:
         np.array([root, *map(len, parts)], np.int64).tofile(out)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.words import slices
-from starmart.session import shared_dir
+from starmart.session import free_name, shared_dir
 
 _LINE_BYTES = np.ones(256, bool)
 _LINE_BYTES[ord("\n")] = False
@@ -105,18 +105,19 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, id_col: str = "d
     ``docs`` named ``removed_col`` is replaced.
     """
     shared_dir(docs.sparkSession)  # the groups of each depth are checkpointed there
+    own_id, version, found = (free_name(docs.columns, n) for n in ("id_key", "version_key", "runs_found"))
     keyed = docs.drop(removed_col).withColumns({
-        "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))), "_version": F.xxhash64(F.col(text_col))})
-    lines = keyed.select("_id", "_version", F.col(text_col).cast("string")).mapInArrow(_lines(min_chars), _LINE)
-    runs = (repeated_runs(lines, min_chars).groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
-            .agg(F.collect_set(F.struct("line", "length")).alias("_runs")))
+        own_id: F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))), version: F.xxhash64(F.col(text_col))})
+    lines = keyed.select(own_id, version, F.col(text_col).cast("string")).mapInArrow(_lines(min_chars), _LINE)
+    runs = (repeated_runs(lines, min_chars).groupBy(F.col("id").alias(own_id), F.col("version").alias(version))
+            .agg(F.collect_set(F.struct("line", "length")).alias(found)))
     fields = [f for f in docs.schema if f.name != removed_col]
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, runs in zip(batch.column(text_col).to_pylist(), batch.column("_runs").to_pylist()):
+            for text, runs in zip(batch.column(text_col).to_pylist(), batch.column(found).to_pylist()):
                 gone = {i for r in runs or () for i in range(r["line"], r["line"] + r["length"])}
                 if gone:
                     rows, at, kept = text.split("\n"), 0, []
@@ -131,4 +132,4 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, id_col: str = "d
             yield pa.record_batch([*columns, pa.array(removed, pa.int64())], [*names, removed_col])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), f"`{removed_col}` long"])
-    return keyed.join(runs, ["_id", "_version"], "left").drop("_id", "_version").mapInArrow(run, schema)
+    return keyed.join(runs, [own_id, version], "left").drop(own_id, version).mapInArrow(run, schema)

@@ -80,13 +80,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
 
     Components are first turned into the integers floor(``scale`` * x), so scores are exact. Null
     vectors and ids and vectors with null or non-finite components take no part; vectors are
-    compared with those of equal length. Queries and vectors meet in blocks of bounded size, each
+    compared with those of equal length. A repeated row counts once; different vectors under one id are
+    compared on their own, but never with each other. Queries and vectors meet in blocks of bounded size, each
     pair of blocks in a task of its own, and only each block's best rows are shuffled.
     """
     scaled = F.transform(F.col(vector_col), lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
     odd = F.exists(F.col(vector_col), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fit = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).where(~odd)
-    rows = fit.select(F.col(id_col).cast("long").alias("id"), scaled.alias("vector"), is_query.alias("asks"))
+    rows = fit.select(F.col(id_col).cast("long").alias("id"), scaled.alias("vector"), is_query.alias("asks")).distinct()
     total, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks = lambda n: max(1, -(-n // GROUP_ROWS))
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))

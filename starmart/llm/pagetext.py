@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.blocks import Block, read_blocks
 from starmart.llm.lstm import Labeller
 from starmart.llm.words import slices
+from starmart.session import free_name
 
 SAMPLE_PAGES = 150
 _NAMES, _WORDS = 192, 24
@@ -132,4 +133,4 @@ def main_text(pages: DataFrame, labeller: Labeller, html_col: str = "html", text
                 yield pa.record_batch([*part.columns[:-1], pa.array(texts, pa.string())], [*names, text_col])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), f"`{text_col}` string"])
-    return pages.select(*(F.col(f"`{n}`") for n in names), F.col(html_col).cast("string").alias("_html")).mapInArrow(run, schema)
+    return pages.select(*(F.col(f"`{n}`") for n in names), F.col(html_col).cast("string").alias(free_name(names, "html"))).mapInArrow(run, schema)

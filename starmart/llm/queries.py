@@ -44,8 +44,7 @@ def tokenizer_file(name: str) -> str:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's byte-level BPE ids and the text decoded from them, as digests."""
     model = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode(table(spark, folder, "documents"), model)
-    return bpe.decode(encoded, model).select(
+    return bpe.encode(table(spark, folder, "documents"), model, decoded_col="decoded").select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -133,7 +133,7 @@ def _extend(block: int, window: int, buckets: int):
         _, first = np.unique(grams, return_index=True)
         again = np.ones(len(at), bool)
         again[first] = False
-        rows = [(0, batch, b"", b"", at[again].astype(np.uint32).tobytes(), True)] if again.any() else []
+        rows = [(batch, batch, b"", b"", at[again].astype(np.uint32).tobytes(), True)] if again.any() else []
         at, grams = at[~again], grams[~again]
         ids = pc.fill_null(texts["id"], LAST).to_numpy()
         counts = np.concatenate([words.counts for _, words in slices(texts["text"])] or [np.zeros(0, np.int64)])

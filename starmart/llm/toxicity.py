@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import LETTERS, beginnings, slices
-from starmart.session import shared_dir
+from starmart.session import free_name, shared_dir
 
 SAMPLE_ROWS = 8_000
 _BEGINNING = 5
@@ -156,4 +156,4 @@ def grade_texts(docs: DataFrame, grader: Grader, text_col: str = "text", severit
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields),
                         f"`{severity_col}` double", f"`{toxic_col}` boolean"])
     return docs.select(*(F.col(f"`{f.name}`") for f in fields),
-                       F.lower(F.col(text_col).cast("string")).alias("_lower")).mapInArrow(run, schema)
+                       F.lower(F.col(text_col).cast("string")).alias(free_name(docs.columns, "lower"))).mapInArrow(run, schema)

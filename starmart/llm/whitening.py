@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.eigen import eigenvectors
+from starmart.session import free_name
 
 
 class Moments(NamedTuple):
@@ -121,4 +122,4 @@ def whiten(vectors: DataFrame, fitted: Whitening, vector_col: str = "embedding",
                                   [*names, whitened_col])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), f"`{whitened_col}` array<double>"])
-    return vectors.select(*(F.col(f"`{n}`") for n in names), F.col(vector_col).alias("_vector")).mapInArrow(run, schema)
+    return vectors.select(*(F.col(f"`{n}`") for n in names), F.col(vector_col).alias(free_name(names, "vector"))).mapInArrow(run, schema)

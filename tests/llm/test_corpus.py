@@ -198,6 +198,7 @@ def test_bpe_round_trip_equals_the_library(spark):
     path, docs = model("byte_bpe_50k.json"), documents(spark, ODD)
     own = load_tokenizer(path)
     got = {r.doc_id: r for r in bpe.decode(bpe.encode(docs, path, lexicon_words=5), path).collect()}
+    assert got == {r.doc_id: r for r in bpe.encode(docs, path, lexicon_words=5, decoded_col="decoded").collect()}
     for i, text in enumerate(ODD):
         ids = own.encode(text or "", add_special_tokens=False).ids
         assert got[i].ids == struct.pack(f"<{len(ids)}I", *ids) and got[i].n_tokens == len(ids)
@@ -243,10 +244,11 @@ def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello <|im_end|>"), (3, 0, "user", "hi"),
             (3, 1, "assistant", "hello <|im_end|>"), (4, 0, "assistant", "hi"), (5, 0, None, None), (5, 0, None, None),
-            (None, 0, "user", "lost"), (6, 0, "user", "hello <|im_end|>"), (6, 1, "assistant", "hi")]
+            (None, 0, "user", "lost"), (7, 0, "user", "let y = x <| f"), (6, 0, "user", "hello <|im_end|>"), (6, 1, "assistant", "hi")]
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     got = {r.conv_id: r for r in chats.maximal_conversations(table).collect()}
-    assert {i: (r.n_turns, r.copies) for i, r in got.items()} == {2: (2, 2), 4: (1, 1), 5: (1, 1), 6: (2, 1)}
+    assert {i: (r.n_turns, r.copies) for i, r in got.items()} == {2: (2, 2), 4: (1, 1), 5: (1, 1), 6: (2, 1), 7: (1, 1)}
+    assert got[7].rendered == "<|im_start|>user\nlet y = x <| f<|im_end|>\n"
     assert got[2].rendered == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello < |im_end|><|im_end|>\n"
 
 
@@ -420,3 +422,23 @@ def test_text_scores_equal_brute_force(spark, monkeypatch):
     assert nothing.count() == 0 and corpus == (0, 0)
     alone, corpus = ngrams.score_texts(docs, F.lit(False))
     assert corpus == (0, 0) and {r.score for r in alone.collect()} == {0.0}
+
+
+def test_pipeline_keeps_unique_texts_under_repeated_ids(spark, scratch):
+    text = lambda n, size=60: " ".join(f"w{n}x{k * k % 97}" for k in range(size))
+    rows = [(1, text(1)), (1, text(1)), (2, text(1) + " more"), (2, text(2)), (3, text(3)), (None, text(4)), (5, None), (6, text(6) + " " + text(0, 40))]
+    rows = [(i, t, "a", "b", "c", "d", 1) for i, t in rows]  # names that the operators might use themselves
+    spark.createDataFrame(rows, "doc_id long, text string, _id string, _lower string, key string, toxic string, n_chars int").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 0), (3, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(9, text(0, 40)), (8, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).exceptAll(docs).count() == 0
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [(1, text(1)), (2, text(2)), (3, text(3)), (None, text(4)), (5, None), (6, rows[7][1])], key=repr)
+    assert 6 not in {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()}
+    got = corpus_pipeline.run(spark, scratch).collect()
+    assert sorted(str(r.doc_id) for r in got) == ["1", "2", "3", "5", "None"]
+    own = load_tokenizer(model("byte_bpe_50k.json"))
+    assert {r.n_tokens for r in got if r.doc_id == 3} == {len(own.encode(text(3)).ids)}
