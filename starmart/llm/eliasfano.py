@@ -13,7 +13,7 @@ import numpy as np
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _ZEROS = (8 - _BITS.sum(axis=1)).astype(np.int64)
-_PLACE = np.full((256, 8), 8, np.int64)  # where the k-th zero of a byte is
+_PLACE = np.zeros((256, 8), np.int64)  # where the k-th zero of a byte is
 for _byte in range(256):
     _PLACE[_byte, : _ZEROS[_byte]] = np.flatnonzero(_BITS[_byte] == 0)
 
@@ -41,20 +41,13 @@ class RisingIntegers:
         unary[high + np.arange(self._count)] = 1
         self._high = mapped(np.packbits(unary, bitorder="little"))
         self._low = mapped((values & ((1 << shift) - 1)).astype(f"<u{self._width}"))
-        zeros = np.cumsum(_ZEROS[self._high])
-        self._before = mapped(np.concatenate([[0], zeros[7::8]]).astype(np.uint32))  # zeros before every eighth byte
+        self._before = mapped((np.cumsum(_ZEROS[self._high]) - _ZEROS[self._high]).astype(np.uint32))  # zeros before each byte
 
     def _start(self, bucket: np.ndarray) -> np.ndarray:
         """How many values lie below each high part: the ones before the zero that ends the one before."""
         rank = np.maximum(bucket - 1, 0)  # of that zero
-        byte = 8 * (np.searchsorted(self._before, rank, "right") - 1)
-        left = rank - self._before[byte >> 3]
-        for _ in range(7):
-            zeros = _ZEROS[self._high[np.minimum(byte, len(self._high) - 1)]]
-            on = left >= zeros
-            left = np.where(on, left - zeros, left)
-            byte += on
-        place = 8 * byte + _PLACE[self._high[np.minimum(byte, len(self._high) - 1)], np.clip(left, 0, 7)]
+        byte = np.searchsorted(self._before, rank.astype(np.uint32), "right") - 1
+        place = 8 * byte + _PLACE[self._high[byte], rank - self._before[byte]]
         return np.where(bucket > 0, place - rank, 0)
 
     def find(self, values: np.ndarray) -> np.ndarray:
