@@ -442,3 +442,23 @@ def test_pipeline_keeps_unique_texts_under_repeated_ids(spark, scratch):
     assert sorted(str(r.doc_id) for r in got) == ["1", "2", "3", "5", "None"]
     own = load_tokenizer(model("byte_bpe_50k.json"))
     assert {r.n_tokens for r in got if r.doc_id == 3} == {len(own.encode(text(3)).ids)}
+
+
+@pytest.mark.parametrize("html, texts", [
+    ("<title>Tab</title><h1>Headline</h1><p>One", ["Headline", "One"]),  # neither </head> nor <body>
+    ("<head><meta charset=utf-8><noscript><p>no</noscript><article>One", ["One"]),
+    ("<body><button>Menu<p>One</p><p>Two", ["One", "Two"]), ("<svg><path><p>One</p>", ["One"]),
+    ("<button><div>Menu</div></button><p>One", ["One"]), ("<div><noscript>no</div><p>One", ["One"])])
+def test_texts_survive_missing_tags(html, texts):
+    assert [b.text for b in blocks.read_blocks(html)] == texts
+
+
+def test_names_beside_an_article_say_nothing_about_it():
+    page = """<header>Site</header><div class="content has-sidebar"><p>One</p></div>
+        <article><header><h1>Headline</h1></header><p>Two</p></article>"""
+    assert [(b.text, pagetext.known_label(b.path)) for b in blocks.read_blocks(page)] == [("Site", 0), ("One", 1), ("Headline", 1), ("Two", 1)]
+
+
+def test_nested_elements_share_their_names():
+    deep = blocks.read_blocks("<div class='a b'>x" * 5000)
+    assert len(deep) == 5000 and len({id(b.path) for b in deep}) == 1
