@@ -24,6 +24,7 @@ from starmart.llm.tokens import BYTE_CHARS, TextEncoder, byte_chars, load_tokeni
 from starmart.llm.words import slices
 
 LEXICON_WORDS = 100_000
+CACHE_WORDS = 75_000  # besides those of the lexicon, which all workers of a machine share
 
 # Unicode white space. A word takes the last white-space character before it along; the rest of
 # a longer run of white space is a word of its own.
@@ -99,7 +100,7 @@ def _encoder(model: str, lexicon: str) -> TextEncoder:
             merged = iter(merge_words(tokenizer, unseen, _pieces))
             return [next(merged) if ids is None else ids for ids in found]
 
-        _encoders[model, lexicon] = TextEncoder(split, encode, lambda texts: merge_texts(tokenizer, texts))
+        _encoders[model, lexicon] = TextEncoder(split, encode, lambda texts: merge_texts(tokenizer, texts), CACHE_WORDS)
     return _encoders[model, lexicon]
 
 

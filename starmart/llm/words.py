@@ -35,7 +35,7 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     global _powers, _inverses
     if len(_powers) < n:
-        size = max(n, 2 * _SLICE_BYTES)
+        size = max(n, _SLICE_BYTES + 2)
         _powers, _inverses = _series(_BASE, size), _series(pow(_BASE, -1, 2**64), size)
     return _powers, _inverses
 
