@@ -232,7 +232,7 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     draw = np.random.default_rng(6)
     rows = [(i, draw.normal(0, 1, 20).round(1).tolist()) for i in range(60)] + [(60 + i, [0.5] * 20) for i in range(4)]
     odd = [(100, None), (101, [float("nan")] * 20), (102, [None] * 20), (103, [1.0, 2.0]), (None, [0.1] * 20)]
-    table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
+    table = spark.createDataFrame([*rows, *rows[:30], *odd], "vec_id long, embedding array<double>")  # repeated rows count once
     got = sorted(map(tuple, nearest.nearest_vectors(table, F.col("vec_id") % 10 == 0, k=3).collect()))
     whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in rows}
     wanted = [(q, rank + 1, i, int(whole[q] @ whole[i])) for q in range(0, 70, 10) if q in whole for rank, i in
