@@ -17,17 +17,19 @@ the blocks before it.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import rans
-from starmart.llm.tokens import TextEncoder, byte_chars, load_tokenizer, merge_texts, merge_words
+from starmart.llm.merges import Merges
+from starmart.llm.tokens import WordCache, load_tokenizer, merge_texts
+from starmart.llm.words import distinct, slices
 
 SEGMENT_BYTES = 16 << 20
 BLOCK_IDS = 1 << 18
@@ -38,37 +40,53 @@ _FILE = ("segment long, block long, doc_ids array<long>, lengths array<long>, ta
 _ROW = pa.schema([("segment", pa.int64()), ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                   ("lengths", pa.list_(pa.int64())), ("table", pa.binary()), ("coded", pa.binary()), ("crc", pa.int64())])
 
-# A run of Latin letters with at most one mark at its end.
-_SIMPLE = re.compile("([a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+# Between a letter and white space these have ids of their own.
+_MARKS = b".,"
 
-# A mark between a letter and white space has ids of its own.
-_MARK = re.compile(rb"([.,])(?=\s)(?<=[a-z].)")
 
+class _Encoder:
+    """Encodes columns of texts. Each distinct word of about a megabyte of text is looked up once;
+    the texts' ids are then gathered from those of their words."""
 
-def _pieces(word: str) -> list[str] | None:
-    """How the tokenizer splits a simple word, in lower case."""
-    if word.isascii() and word.isalpha() and word.islower():
-        return [word]  # vocabularies spell these letters as themselves
-    simple = _SIMPLE.fullmatch(word)
-    return simple and [byte_chars(part.lower()) for part in simple.groups() if part]
+    def __init__(self, model: str):
+        self._tokenizer = load_tokenizer(model)
+        self._special = [t.content.encode().lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._merges, self._cache = Merges(model), WordCache(self._encode, CACHE_WORDS)
 
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        coded = self._merges(words, _MARKS)
+        others = iter(merge_texts(self._tokenizer, [w.decode() for w, ids in zip(words, coded) if ids is None]))
+        return [next(others) if ids is None else ids for ids in coded]
 
-_encoders: dict[str, TextEncoder] = {}
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a null text is empty."""
+        for at, words in slices(pc.ascii_lower(texts), marks=_MARKS):  # the tokenizer lowers the other letters
+            data, (first, place) = words.data.tobytes(), distinct(words)
+            own = [data[a:b] for a, b in zip(words.begin[first].tolist(), words.stop[first].tolist())]
+            coded = list(map(self._cache(set(own)).__getitem__, own))
+            ids, sizes = _narrow(np.frombuffer(b"".join(coded), "<u4")), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+            count = sizes[place]
+            ends = np.cumsum(count)
+            ids = ids[np.repeat((np.cumsum(sizes) - sizes)[place] - ends + count, count) + np.arange(int(count.sum()))]
+            parts = np.split(ids, np.append(0, ends)[words.ends[:-1]])
+            if any(s in data for s in self._special):  # such texts can't be cut into words
+                for i, text in enumerate(texts.slice(at, words.texts).to_pylist()):
+                    if text and any(s in text.encode().lower() for s in self._special):
+                        parts[i] = _narrow(np.frombuffer(merge_texts(self._tokenizer, [text])[0], "<u4"))
+            yield from parts
 
 
-def _encoder(model: str) -> TextEncoder:
-    """This worker's encoder; its cache of words serves all tasks."""
-    if model not in _encoders:
-        tokenizer = load_tokenizer(model)
-        special = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
+def _narrow(ids: np.ndarray) -> np.ndarray:
+    return ids.astype(np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32)
+
 
-        def split(text: str) -> list[bytes] | None:
-            data = text.encode().lower()  # ASCII only; the tokenizer lowers the rest
-            return None if any(s in data for s in special) else _MARK.sub(rb" \1", data).split()
+_encoders: dict[str, _Encoder] = {}
 
-        _encoders[model] = TextEncoder(
-            split, lambda words: merge_words(tokenizer, [w.decode() for w in words], _pieces),
-            lambda texts: merge_texts(tokenizer, texts), CACHE_WORDS)
+
+def _encoder(model: str) -> _Encoder:
+    """This worker's encoder; its cache of words serves all tasks."""
+    if model not in _encoders:
+        _encoders[model] = _Encoder(model)
     return _encoders[model]
 
 
@@ -104,10 +122,7 @@ def write_ids(docs: DataFrame, model: str, path: str, end_id: int, id_col: str =
         for batch in batches:
             segment = batch.column(0)[0].as_py() if batch.num_rows else segment
             ids += batch.column(1).to_pylist()
-            for x in encoder(batch.column(2).to_pylist()):
-                own = np.frombuffer(x, "<u4")
-                kind = np.uint16 if not len(own) or own.max() < 1 << 16 else np.uint32
-                coded.append(np.append(own.astype(kind), end))
+            coded += [np.append(x, end) for x in encoder(batch.column(2))]
         if coded:
             yield from _blocks(segment, ids, coded)
 

@@ -61,15 +61,33 @@ def merge_words(tokenizer: Tokenizer, words: list[str], pieces: Callable[[str],
     return [next(others) if ids is None else ids for ids in out]
 
 
+class WordCache:
+    """The ids of words; ``encode`` gives those of new ones. Twice ``cache_words`` words at most, and
+    those of the last call, are kept."""
+
+    def __init__(self, encode: Callable[[list], list[bytes]], cache_words: int = CACHE_WORDS):
+        self._encode, self._most = encode, cache_words
+        self._known, self._older = {}, {}  # words in use, and those of the generation before
+
+    def __call__(self, words: set) -> dict:
+        """A dictionary that has the ids of all ``words``."""
+        if len(self._known) > self._most:
+            self._known, self._older = {}, self._known
+        missing = words.difference(self._known)
+        new = missing.difference(self._older)
+        self._known.update((w, self._older[w]) for w in missing.difference(new))
+        new = list(new)
+        self._known.update(zip(new, self._encode(new)))
+        return self._known
+
+
 class TextEncoder:
     """Encodes texts word by word. ``split`` cuts a text into words, or gives None if only the
-    ``whole`` text can be encoded; ``encode`` gives the ids of new words. Twice ``cache_words``
-    words at most, and those of one call's texts, are kept."""
+    ``whole`` text can be encoded; ``encode`` gives the ids of new words, kept in a ``WordCache``."""
 
     def __init__(self, split: Callable[[str], list | None], encode: Callable[[list], list[bytes]],
                  whole: Callable[[list[str]], list[bytes]], cache_words: int = CACHE_WORDS):
-        self._split, self._encode, self._whole, self._most = split, encode, whole, cache_words
-        self._known, self._older = {}, {}  # words in use, and those of the generation before
+        self._split, self._whole, self._cache = split, whole, WordCache(encode, cache_words)
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text is empty."""
@@ -84,12 +102,6 @@ class TextEncoder:
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         words = [self._split(t) for t in texts]
-        if len(self._known) > self._most:
-            self._known, self._older = {}, self._known
-        missing = set().union(*(w for w in words if w)).difference(self._known)
-        new = missing.difference(self._older)
-        self._known.update((w, self._older[w]) for w in missing.difference(new))
-        new = list(new)
-        self._known.update(zip(new, self._encode(new)))
+        known = self._cache(set().union(*(w for w in words if w)))
         for text, own in zip(texts, words):
-            yield self._whole([text])[0] if own is None else b"".join(map(self._known.__getitem__, own))
+            yield self._whole([text])[0] if own is None else b"".join(map(known.__getitem__, own))

@@ -20,6 +20,8 @@ _SLICE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(_WHITE)] = False
+_SMALL = np.zeros(256, bool)
+_SMALL[ord("a") : ord("z") + 1] = True
 _BYTE = np.random.default_rng(0x5EED).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -79,7 +81,7 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
+def _split(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, marks: bytes = b"") -> Words:
     n = len(data)
     powers, inverses = _tables(n + 1)
     inside = is_word[data]
@@ -89,6 +91,10 @@ def _split(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
     first[1:] &= ~inside[:-1] | new_text[1:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:] | new_text[1:-1]
+    if marks:
+        at = np.flatnonzero(last & ~first)
+        at = at[np.isin(data[at], list(marks)) & _SMALL[data[at - 1]]]
+        first[at], last[at - 1] = True, True
     begin, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE[data] * powers[:n], out=sums[1:])
@@ -96,20 +102,51 @@ def _split(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
     return Words(len(offsets) - 1, data, hashes, begin, stop, np.searchsorted(begin, offsets[1:], "left"))
 
 
-def slices(column: pa.Array, is_word: np.ndarray = _IS_WORD) -> Iterator[tuple[int, Words]]:
+def slices(column: pa.Array, is_word: np.ndarray = _IS_WORD, marks: bytes = b"") -> Iterator[tuple[int, Words]]:
     """The words of ``column``, some texts at a time: (index of the first text, words).
 
     Texts are taken together up to about a megabyte, so working arrays stay small; a longer
-    text comes alone and whole. ``is_word`` says which of the 256 byte values form words.
+    text comes alone and whole. ``is_word`` says which of the 256 byte values form words. One of
+    ``marks`` that ends a word after a small ASCII letter is a word of its own.
     """
     offsets, data = _buffers(column)
     at, n = 0, len(offsets) - 1
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _SLICE_BYTES, "right")) - 1)
-        yield at, _split(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], is_word)
+        yield at, _split(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], is_word, marks)
         at = to
 
 
+def distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Index of one occurrence of each distinct word, and for every word its place among these.
+
+    Words are taken as equal only if their bytes are; one that shares its hash with another word is
+    listed at each occurrence.
+    """
+    every, length = np.arange(len(words.hashes)), words.stop - words.begin
+    same_as, left = every.copy(), every
+    slots = np.uint64((1 << max(1, 2 * len(every)).bit_length()) - 1)
+    table = np.empty(int(slots) + 1, np.int64)
+    while len(left):  # words of one slot: those equal to the last one written are done
+        hashes = words.hashes[left]
+        slot = hashes & slots
+        table[slot] = left
+        last = table[slot]
+        equal = words.hashes[last] == hashes
+        same_as[left[equal]] = last[equal]
+        left = left[~equal]
+    same_as = np.where(length[same_as] == length, same_as, every)
+    place = np.repeat(words.begin - (np.cumsum(length) - length), length) + np.arange(int(length.sum()))
+    differs = words.data[place] != words.data[place + np.repeat(words.begin[same_as] - words.begin, length)]
+    if differs.any():
+        odd = np.repeat(every, length)[differs]
+        same_as[odd] = odd
+    first = np.flatnonzero(same_as == every)
+    rank = np.empty(len(every), np.int64)
+    rank[first] = np.arange(len(first))
+    return first, rank[same_as]
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word and hash of every window of ``size`` words within one text."""
     n = len(words.hashes)

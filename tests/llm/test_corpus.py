@@ -10,12 +10,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import (blocks, bpe, chats, eigen, eliasfano, leaks, lineruns, lstm, nearcopies, nearest, ngrams, pagetext, phrases,
-                          phrasetrie, repeats, tokenfiles, toxicity, whitening)
+                          phrasetrie, repeats, tokenfiles, toxicity, whitening, words)
 from starmart.llm.lexicon import Lexicon, compile_lexicon
 from starmart.llm.tokens import load_tokenizer
 
@@ -227,6 +228,21 @@ def test_token_files_round_trip(spark, scratch, monkeypatch):
         start += len(ids)
 
 
+def test_columns_of_odd_texts_encode_like_the_library():
+    path, draw = model("word_bpe_49k.json"), random.Random(7)
+    parts = [*"aabez.,ÉéßÿÿÀ×÷ \n\t'!1ñœİ\xa0\u0301", "<|endoftext|>", "the ", "ment", "é. ", "…", "x" * 40]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 30))) for _ in range(4000)] + [None, "", "a" * 3_000_000]
+    got = [x.tolist() for x in tokenfiles._encoder(path)(pa.array(texts))]
+    assert got == [x.ids for x in load_tokenizer(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+def test_words_with_equal_hashes_stay_apart():
+    (_, found), = words.slices(pa.array(["a bb a cc bb", "a dd"]))
+    first, place = words.distinct(found._replace(hashes=np.zeros(7, np.uint64)))
+    names = [bytes(found.data[a:b]) for a, b in zip(found.begin[first], found.stop[first])]
+    assert [names[i] for i in place] == b"a bb a cc bb a dd".split()
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "GROUP_ROWS", 16)
     draw = np.random.default_rng(6)
