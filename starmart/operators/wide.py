@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,22 +49,52 @@ def _row_bytes(df: DataFrame):
     return total.cast("bigint")
 
 
+_MOST_FILES = 100  # more aren't looked up one by one; such a frame is measured each time
+_MOST_SIZES = 10_000
+_sizes: dict[tuple, tuple[int, int]] = {}  # rows and bytes of frames measured before
+
+
+def _state(df: DataFrame) -> tuple | None:
+    """What ``df`` computes and the length and modification time of every file it reads; None if
+    it reads none, too many, or some that are gone."""
+    spark, files = df.sparkSession, df.inputFiles()
+    if not 0 < len(files) <= _MOST_FILES:
+        return None
+    try:
+        found = []
+        for name in sorted(files):
+            path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
+            status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+            found.append((name, status.getLen(), status.getModificationTime()))
+    except Py4JJavaError:
+        return None
+    return df.semanticHash(), *df.columns, *found
+
+
 def within_bound(frames: dict[str, DataFrame], max_rows: int,
                  max_bytes: int | None = None) -> dict[str, bool]:
     """For each frame, whether it has at most ``max_rows`` rows and at most
     ``max_bytes`` of column data (default: the session's broadcast byte bound).
 
     One job measures all frames: each task counts its own rows and bytes, and only these sums
-    are shuffled. Nothing is remembered, so a replaced file is measured again.
+    are shuffled. Sizes are remembered while a frame's files stay as they are; replaced files are
+    measured again.
     """
     if not frames:
         return {}
     if max_bytes is None:
         max_bytes = broadcast_max_bytes(next(iter(frames.values())).sparkSession)
-    sizes = [df.agg(F.lit(name).alias("frame"), F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
-             for name, df in frames.items()]
-    return {r["frame"]: r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
-            for r in reduce(DataFrame.unionByName, sizes).collect()}
+    states = {name: _state(df) for name, df in frames.items()}
+    sizes = {name: _sizes[state] for name, state in states.items() if state in _sizes}
+    new = [df.agg(F.lit(name).alias("frame"), F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+           for name, df in frames.items() if name not in sizes]
+    if new:
+        measured = {r["frame"]: (r["n"], r["b"] or 0) for r in reduce(DataFrame.unionByName, new).collect()}
+        sizes |= measured
+        if len(_sizes) > _MOST_SIZES:
+            _sizes.clear()
+        _sizes.update((states[name], size) for name, size in measured.items() if states[name])
+    return {name: rows <= max_rows and size <= max_bytes for name, (rows, size) in sizes.items()}
 
 
 def dimension_attributes(star: Star) -> dict[str, DataFrame]:

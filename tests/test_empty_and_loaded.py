@@ -9,6 +9,7 @@ import pytest
 
 from fixtures import clean_star, star
 from oracle import compare
+from pyspark.sql import DataFrame
 from starmart.operators import kpis
 from starmart.operators.wide import sales_wide, within_bound
 from starmart.plans.delivery import kpi_console, report_bundle
@@ -60,6 +61,15 @@ def test_reports_read_the_loaded_star(spark, scratch):
     assert ok, why
 
 
+def test_unchanged_files_are_measured_once(spark, scratch, monkeypatch):
+    spark.range(5).write.parquet(f"{scratch}/a b")
+    frames = lambda: {"t": spark.read.parquet(f"{scratch}/a b"), "u": spark.read.parquet(f"{scratch}/a b").where("id > 1")}
+    assert within_bound(frames(), 4) == {"t": False, "u": True}
+    monkeypatch.setattr(DataFrame, "collect", None)  # no further job
+    assert within_bound(frames(), 4) == {"t": False, "u": True}
+    assert within_bound(frames(), 2) == {"t": False, "u": False}
+
+
 def test_a_replaced_file_is_measured_again(spark, scratch):
     def small(rows):
         spark.range(rows).write.mode("overwrite").parquet(f"{scratch}/t")
