@@ -25,7 +25,7 @@ from starmart.llm.lstm import Labeller
 from starmart.llm.words import slices
 from starmart.session import free_name
 
-SAMPLE_PAGES = 150
+SAMPLE_PAGES, SAMPLE_BLOCKS = 150, 150
 _NAMES, _WORDS = 192, 24
 
 # What pages call the parts that hold the article, and those that don't.
@@ -37,15 +37,22 @@ FURNITURE = """nav, menu, navbar, navigation, breadcrumb, header, masthead, bann
 FURNITURE = [name.strip() for name in FURNITURE]
 _FURNITURE, _ARTICLE = frozenset(FURNITURE), frozenset(ARTICLE)
 _INNER = ["blockquote", "section", "div", "ul", "li", "figure", "pre", "table", "td", "h2", "h3", "dd", "span"]
-_SHOWN = 150  # blocks of a sample page; pages to label are read whole
 _TAGS = {"nav", "header", "footer", "aside", "form"}
 
 
 def known_label(path: tuple[str, ...]) -> int | None:
-    """Whether a block is part of the article, as far as the names around it tell."""
-    if not _FURNITURE.isdisjoint(path):
-        return 0
-    return None if _ARTICLE.isdisjoint(path) else 1
+    """Whether a block is part of the article, as far as the names around it tell. An article inside
+    furniture may be a teaser or a comment, or the page's own in a wrapper with a misleading name: no label."""
+    telling = [name in _ARTICLE for name in path if name in _ARTICLE or name in _FURNITURE]
+    if not telling or telling[-1] and not all(telling):
+        return None
+    return int(telling[-1])
+
+
+def _ends(page: list, most: int) -> list:
+    """The page, or the first and last blocks of one with more than ``most``: what is no article
+    stands at both ends."""
+    return page if len(page) <= most else page[: most // 2] + page[len(page) - (most - most // 2) :]
 
 
 def _describe(pages: list[list[Block]]) -> list[np.ndarray]:
@@ -94,9 +101,11 @@ def _varied(page: list[tuple[Block, int]], others: list[str], draw: random.Rando
     return out
 
 
-def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Labeller:
-    """Train on at most ``sample_pages`` pages, chosen by a hash of their text. Blocks that no name
-    tells about are left out of the sample."""
+def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES,
+                 sample_blocks: int = SAMPLE_BLOCKS) -> Labeller:
+    """Train on at most ``sample_pages`` pages, chosen by a hash of their text, and at most
+    ``sample_blocks`` blocks of each, from its beginning and its end. Blocks that no name tells about
+    are left out of the sample. Pages to label are read whole."""
     filled = pages.where(F.length(html_col) > 0).select(
         F.col(html_col).cast("string").alias("html"), F.xxhash64(html_col).alias("hash"))
     last = filled.select("hash").orderBy("hash").limit(sample_pages).agg(F.max("hash")).first()[0]
@@ -110,7 +119,7 @@ def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = S
              for names, label in ((ARTICLE, 1), (FURNITURE, 0)) for name in names]
     others = [b.text for page in known for b, _ in page] or ["text"]
     shown = known + plain + [_varied(page, others, draw) for page in known for _ in range(3)]
-    shown = [page[:_SHOWN] for page in shown]
+    shown = [_ends(page, sample_blocks) for page in shown]
     labeller.fit(_describe([[b for b, _ in page] for page in shown]),
                  [np.array([label for _, label in page]) for page in shown])
     return labeller

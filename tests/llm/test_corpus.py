@@ -291,6 +291,13 @@ def test_formulas_stay_in_their_sentence():
     assert [b.text for b in blocks.read_blocks(page)] == ["So E=mc2 holds.", "Next."]
 
 
+def test_names_that_contradict_each_other_give_no_label():
+    label = pagetext.known_label
+    assert label(("div", "content", "p")) == 1 and label(("article", "div", "share")) == 0 and label(("nav", "li")) == 0
+    assert label(("div", "sidebar", "article", "p")) is None and label(("div", "p")) is None
+    assert pagetext._ends(list(range(9)), 4) == [0, 1, 7, 8] and pagetext._ends([1, 2], 4) == [1, 2]
+
+
 def test_main_text_of_other_layouts(spark):
     # Made-up pages: the sample says article and nav, the page to read has other names.
     shell = ("<html><head><title>x</title></head><body><nav><a href=/>Home</a></nav><article><h1>Title {0}</h1><p>First part of story"
