@@ -6,10 +6,13 @@ import datetime as dt
 import json
 
 from oracle import compare
+from pyspark.sql import functions as F
 from starmart.operators import kpis
 from starmart.operators.wide import sales_wide
 from starmart.plans.delivery import export_raw_star, kpi_console, report_bundle
 from starmart.plans.warehouse import store_sales_wide
+from starmart.schema import FACT_SALES
+from starmart.sources import csv
 from starmart.sources.star import read_star
 
 SECTIONS = ["executive_summary", "monthly_trend", "annual_comparison", "top_products", "top_sellers",
@@ -62,3 +65,13 @@ def test_export_raw_star_headers_and_rows(spark, data_dir, scratch):
     booleans = {r[0] for r in spark.read.option("header", "true").csv(f"{scratch}/dim_date")
                 .select("EsFinDeSemana").distinct().collect()}
     assert booleans == {"True", "False"}
+
+
+def test_raw_exports_are_written_in_bounded_files(spark, data_dir, scratch, monkeypatch):
+    """One task reads a whole file of an export, so its length must not grow with the table."""
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 1000)
+    sales = read_star(spark, f"{data_dir}/sf0.001").sales.coalesce(1)
+    csv.write_raw_table(sales, FACT_SALES, scratch)
+    back = csv.read_raw_table(spark, scratch, FACT_SALES)
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == sales.count() > 1000 >= max(per_file)
