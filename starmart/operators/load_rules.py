@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import decimal_misfit
+from starmart.operators.repeated import KEY_SET_MAX_ROWS
 from starmart.operators.wide import within_bound
 from starmart.schema import TableSpec
 
 RULES = ("not_null", "width", "precision", "duplicate_key", "foreign_key")
-KEY_SET_MAX_ROWS = 2_000_000
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -65,13 +65,14 @@ def with_foreign_key_flag(df: DataFrame, spec: TableSpec, dimension_keys: dict[s
 
 
 def check_rows(df: DataFrame, spec: TableSpec, dimension_keys: dict[str, DataFrame] | None = None,
-               rule_col: str = "failed_rule") -> DataFrame:
-    """``df`` (columns of ``spec`` and any others) plus ``rule_col``: the first rule broken, or null."""
+               rule_col: str = "failed_rule", unique: bool = False) -> DataFrame:
+    """``df`` (columns of ``spec`` and any others) plus ``rule_col``: the first rule broken, or null.
+    ``unique`` says that no two rows share a key, so they aren't counted."""
     not_null = _any([F.col(c.name).isNull() for c in spec.columns if not c.nullable])
     width = _any([F.char_length(F.col(c.name)) > c.width for c in spec.columns if c.width])
     precision = _any([decimal_misfit(F.col(c.name), c.declared)
                       for c in spec.columns if c.declared.startswith("decimal")])
-    checked = with_duplicate_flag(df, spec)
+    checked = df.withColumn("_dup", F.lit(False)) if unique else with_duplicate_flag(df, spec)
     orphan = F.lit(False)
     if spec.foreign_keys and dimension_keys is not None:
         checked = with_foreign_key_flag(checked, spec, dimension_keys)

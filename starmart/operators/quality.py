@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import calendar_attributes, date_key, year_month
+from starmart.operators.repeated import split_repeated
 from starmart.schema import FACT_SALES, STAR, TableSpec
 
 
@@ -168,22 +169,13 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
 def dedupe_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per sale id whose rows all agree, every distinct row of conflicting ids).
 
-    Rows agree when each column's smallest and largest values are equal and either all or none
-    are null, so one aggregate per id, combined before its shuffle, decides it and also holds
-    the row to keep. Only conflicting ids are looked up in the fact again. Null sale ids are one id.
+    Only rows that share their id are compared; the others are kept as they are read. Null sale
+    ids are one id.
     """
-    values = [c for c in FACT_SALES.names if c != "sale_id"]
-    per_id = sales.groupBy("sale_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[f(c).alias(f"_{f.__name__}_{c}") for c in values for f in (F.min, F.max, F.count)])
-    agree = reduce(Column.__and__, [
-        F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) & F.col(f"_count_{c}").isin(F.lit(0), F.col("_rows"))
-        for c in values])
-    clean = per_id.where(agree).select("sale_id", *[F.col(f"_min_{c}").alias(c) for c in values])
-    disputed = per_id.where(~agree).select(F.col("sale_id").alias("_id"))
-    conflicts = (sales.select(*FACT_SALES.names)
-                 .join(disputed, F.col("sale_id").eqNullSafe(F.col("_id")), "left_semi").distinct())
-    return clean.select(*FACT_SALES.names), conflicts
+    once, shared = split_repeated(sales.select(*FACT_SALES.names), "sale_id")
+    versions = shared.distinct()
+    agreed, conflicts = split_repeated(versions, "sale_id")
+    return once.unionByName(agreed), conflicts
 
 
 # --- text variants ------------------------------------------------------------------
