@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality
 from starmart.operators.load_rules import check_rows, to_declared
+from starmart.operators.repeated import split_repeated
 from starmart.operators.wide import sales_wide
-from starmart.plans.publish import current_version, new_version_id, publish, read_current, read_published, version_path
+from starmart.plans.publish import (current_version, new_version_id, publish, read_current, read_published, version_path,
+                                    write_partitioned)
 from starmart.schema import STAR, WIDE_NAMES, TableSpec, wide_schema
 from starmart.session import new_work_dir
 from starmart.sources.star import Star, read_star
@@ -131,6 +133,10 @@ def sales_outcomes(checked: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("rows"), total("revenue").alias("total_revenue"), total("profit").alias("total_profit")))
 
 
+def _count_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.groupBy(*spec.names).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> DataFrame:
     """Publish rows that pass the load rules and quarantine the others with their first
     failing rule. Exact repeats are kept once; dimensions are checked before the fact,
@@ -147,11 +153,14 @@ def load_star_with_quarantine(raw: dict[str, DataFrame], target_root: str) -> Da
     accepted_keys: dict[str, DataFrame] = {}
     staged: dict[str, DataFrame] = {}
     for spec in STAR:
-        distinct = raw[spec.name].groupBy(*spec.names).agg(F.count(F.lit(1)).alias("_copies"))
-        checked = check_rows(distinct, spec, accepted_keys if spec.foreign_keys else None)
+        if spec.foreign_keys:  # few of the fact's many rows share their key with others
+            once, shared = split_repeated(raw[spec.name].select(*spec.names), spec.key)
+            checked = check_rows(once.withColumn("_copies", F.lit(1).cast("bigint")), spec, accepted_keys, unique=True).unionByName(
+                check_rows(_count_copies(shared, spec), spec, accepted_keys))
+        else:
+            checked = check_rows(_count_copies(raw[spec.name], spec), spec)
         outcome = F.when(F.col("failed_rule").isNull(), "accepted").otherwise("quarantined")
-        (checked.withColumn("outcome", outcome)
-         .write.mode("errorifexists").partitionBy("outcome").parquet(f"{staging}/{spec.name}"))
+        write_partitioned(checked.withColumn("outcome", outcome), f"{staging}/{spec.name}", ["outcome"])
         # An explicit schema: an empty table stages a folder without data files.
         staged_schema = checked.schema.add("outcome", "string")
         staged[spec.name] = spark.read.schema(staged_schema).parquet(f"{staging}/{spec.name}")
