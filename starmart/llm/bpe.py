@@ -55,14 +55,26 @@ def frequent_words(docs: DataFrame, text_col: str, n: int) -> list[str]:
     return counted.orderBy(F.desc("times"), "word").limit(n).select("word").toArrow()["word"].to_pylist()
 
 
-def _ship_lexicon(docs: DataFrame, text_col: str, tokenizer: Tokenizer, n: int) -> str:
-    """Compile the lexicon and register it with Spark; returns the name executors find it by."""
-    words = [" " + w for w in frequent_words(docs, text_col, n)]
-    ids = [np.frombuffer(x, "<u4").tolist() for x in merge_texts(tokenizer, words)]
+def _ship_lexicon(docs: DataFrame, text_col: str, model: str, n: int) -> str:
+    """Compile the lexicon and register it with Spark; returns the name executors find it by.
+
+    Tasks merge the words: a tokenizer takes much memory, and its library keeps most of it."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(model)
+        for batch in batches:
+            ids = merge_texts(tokenizer, batch.column(0).to_pylist())
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+
+    words, spark = [" " + w for w in frequent_words(docs, text_col, n)], docs.sparkSession
+    known = {}
+    if words:
+        merged = spark.createDataFrame(pa.table({"word": words})).mapInArrow(merge, "word string, ids binary").toArrow()
+        known = {w.encode(): np.frombuffer(x, "<u4").tolist() for w, x in zip(*(c.to_pylist() for c in merged.columns))}
     handle, path = tempfile.mkstemp(".lexicon", dir=SparkFiles.getRootDirectory())
     os.close(handle)
-    compile_lexicon(dict(zip((w.encode() for w in words), ids)), path)
-    docs.sparkSession.sparkContext.addFile(path)
+    compile_lexicon(known, path)
+    spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
 
@@ -114,9 +126,8 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     has no ids. Other columns are ignored. With ``decoded_col``, that column has the text that the ids
     decode to (see ``decode``); doing both at once takes fewer Python workers than one after the other.
     """
-    tokenizer = load_tokenizer(model)
-    lexicon = _ship_lexicon(docs, text_col, tokenizer, lexicon_words)
-    table = _token_bytes(tokenizer) if decoded_col else []
+    lexicon = _ship_lexicon(docs, text_col, model, lexicon_words)
+    table = _token_bytes(load_tokenizer(model)) if decoded_col else []
     names = [id_col, "n_tokens", "ids", *([decoded_col] if decoded_col else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

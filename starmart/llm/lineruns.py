@@ -68,7 +68,7 @@ def _grouped(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def repeated_runs(lines: DataFrame, min_chars: int) -> DataFrame:
     """``id``, ``version``, ``line`` and ``length`` of the runs that occur earlier in the corpus."""
-    depth, copies = 1, []
+    depth, found = 1, []
     level = _grouped(lines, ["hash", "chars"]).select(*PLACE, "lengths", "first").checkpoint()
     while True:
         runs = level.select(*PLACE, "first", F.explode("lengths").alias("length")).where(
@@ -77,7 +77,9 @@ def repeated_runs(lines: DataFrame, min_chars: int) -> DataFrame:
         tail = level.select("id", "version", F.col("line").alias("_at"), F.col("first").alias("rest"))
         longer = runs.where(F.col("length") > depth).withColumn("_at", F.col("line") + F.col("length") - depth)
         longer = longer.join(tail, ["id", "version", "_at"]).withColumnRenamed("first", "head")
-        copies += [runs.where(F.col("length") == depth), _grouped(longer, ["head", "rest", "length"])]
+        copies = [c.where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "length")
+                  for c in (runs.where(F.col("length") == depth), _grouped(longer, ["head", "rest", "length"]))]
+        found.append(copies[0].unionByName(copies[1]).checkpoint())  # else one plan holds the joins of all depths
         depth *= 2
         if depth > min_chars:  # every line has a character
             break
@@ -87,7 +89,6 @@ def repeated_runs(lines: DataFrame, min_chars: int) -> DataFrame:
                  .select(*PLACE, "lengths", "first").checkpoint())
         if level.isEmpty():
             break
-    found = [c.where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "length") for c in copies]
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

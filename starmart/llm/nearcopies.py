@@ -120,12 +120,12 @@ def _buckets(texts: DataFrame) -> DataFrame:
     for more in range(ROUNDS + 1):
         nodes = nodes.distinct()
         sizes = nodes.groupBy("path").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where("size > 1")
-        placed = nodes.join(sizes, "path")
+        placed = nodes.join(sizes, "path").checkpoint()
         if more == ROUNDS:
             found.append(placed.select("rep", "hub"))
             break
         found.append(placed.where(F.col("size") <= BUCKET).select("rep", "hub"))
-        large = placed.where(F.col("size") > BUCKET).select("rep", "path").checkpoint()
+        large = placed.where(F.col("size") > BUCKET).select("rep", "path")
         if large.isEmpty():
             break
         nodes = large.join(texts, "rep").select("rep", "path", "sketch").mapInArrow(_follow(DEEPER), "rep long, path long")
@@ -135,7 +135,7 @@ def _buckets(texts: DataFrame) -> DataFrame:
     out = found[0]
     for other in found[1:]:
         out = out.union(other)
-    return out.distinct()
+    return out.distinct().checkpoint()
 
 
 def _groups(buckets: DataFrame) -> DataFrame:

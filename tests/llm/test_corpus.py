@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -86,6 +87,11 @@ def test_repeated_line_runs_equal_brute_force(spark, min_chars):
             assert [x for x in got[i].text.split("\n") if x] == [x for k, x in enumerate(lines) if k not in gone]
 
 
+def test_runs_of_all_lengths_are_not_joined_in_one_plan(spark):
+    removed = lineruns.remove_repeated_lines(documents(spark, ["a\nbb\nccc", "a\nbb\nccc"]), 4)
+    assert removed._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+
+
 def test_near_copies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearcopies, "BUCKET", 4)
     monkeypatch.setattr(nearcopies, "BLOCK", 4)
@@ -206,6 +212,16 @@ def test_bpe_round_trip_equals_the_library(spark):
         assert got[i].decoded == own.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+def test_only_tasks_load_the_tokenizer_to_encode(spark, monkeypatch):
+    def load(path):
+        assert TaskContext.get() is not None
+        return load_tokenizer(path)
+
+    monkeypatch.setattr(bpe, "load_tokenizer", load)
+    got = bpe.encode(documents(spark, ["two words", None]), model("byte_bpe_50k.json")).collect()
+    assert {r.doc_id: r.n_tokens > 0 for r in got} == {0: True, 1: False}
+
+
 def test_lexicon_finds_its_words_only(tmp_path):
     words = {b"walking": [1], b"talking": [2, 3], b"talk": [4], b"king": [5, 6, 7]}
     compile_lexicon(words, str(tmp_path / "words"))
